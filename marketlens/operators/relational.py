@@ -119,3 +119,31 @@ def latest_at_or_before(facts: DataFrame, versions: DataFrame, key: str, fact_ti
         *[F.col(f"__best.{c}").alias(prefix + c) for c in payload],
         F.col("__best.t").alias(prefix + version_time),
     )
+
+
+def dense_index(df: DataFrame, order: Sequence[str], index_col: str = "idx",
+                partitions: int | None = None) -> DataFrame:
+    """Number the rows 0, 1, 2, … in ``order`` without a single-task sort.
+
+    Rows are range-partitioned on ``order`` and sorted inside each partition;
+    each row's position inside its partition comes from
+    ``monotonically_increasing_id`` and each partition's starting offset from a
+    running total over per-partition counts (one small row per partition).  The
+    ordered data is checkpointed so both passes see the same partitions.
+    """
+    n = partitions or df.sparkSession.sparkContext.defaultParallelism
+    ranged = (
+        df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+        .withColumn("__pid", F.spark_partition_id())
+        .withColumn("__mid", F.monotonically_increasing_id())
+    ).checkpoint()
+    counts = ranged.groupBy("__pid").agg(F.count(F.lit(1)).alias("__n"), F.min("__mid").alias("__first"))
+    w = Window.orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)
+    # one row per partition: an unpartitioned window here is over n rows only
+    offsets = counts.select("__pid", "__first",
+                            F.coalesce(F.sum("__n").over(w), F.lit(0)).alias("__offset"))
+    return (
+        ranged.join(F.broadcast(offsets), "__pid")
+        .withColumn(index_col, F.col("__offset") + F.col("__mid") - F.col("__first"))
+        .drop("__pid", "__mid", "__first", "__offset")
+    )

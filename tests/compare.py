@@ -32,12 +32,14 @@ def _norm(value, digits: int = 9):
         if value.tzinfo is not None:
             value = value.astimezone(dt.timezone.utc).replace(tzinfo=None)
         return value
-    if isinstance(value, (list, tuple)):
-        return tuple(_norm(v, digits) for v in value)
+    if hasattr(value, "asDict"):
+        value = value.asDict()
     if isinstance(value, dict):
         return tuple(sorted((k, _norm(v, digits)) for k, v in value.items()))
-    if hasattr(value, "asDict"):
+    if isinstance(value, (list, tuple)):
         return tuple(_norm(v, digits) for v in value)
+    if hasattr(value, "toArray"):
+        return tuple(_norm(float(v), digits) for v in value.toArray())
     return value
 
 
