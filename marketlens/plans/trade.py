@@ -514,7 +514,7 @@ def category_spend(pay: DataFrame, shops: DataFrame, k: int = 10) -> DataFrame:
         .select("cate_2_name", F.col("payments").cast("long").alias("payments"),
                 ratio_half_up("spend", "payments").alias("mean_spend"))
     )
-    return top_k(per_cat, [F.col("mean_spend").desc(), "cate_2_name"], k)
+    return top_k(per_cat, [F.col("mean_spend").desc(), F.col("cate_2_name").asc_nulls_last()], k)
 
 
 def run_category_spend(spark: SparkSession, base: str) -> DataFrame:

@@ -81,7 +81,7 @@ def top_content(metrics: DataFrame, details: DataFrame, k: int = 10) -> DataFram
     """Articles with the most unique visitors overall; join, then limit."""
     sums = metrics.groupBy("content_id").agg(F.sum("pv").alias("pv"), F.sum("uv").alias("uv"))
     joined = sums.join(details, "content_id").select("content_id", "pv", "uv", "url", "title")
-    return top_k(joined, [F.col("uv").desc(), "content_id"], k)
+    return top_k(joined, [F.col("uv").desc(), F.col("content_id").asc_nulls_last()], k)
 
 
 def trending_content(metrics: DataFrame, details: DataFrame, first: int, last: int,
@@ -89,7 +89,7 @@ def trending_content(metrics: DataFrame, details: DataFrame, first: int, last: i
     """Articles by unique visitors within a time range; limit, then join."""
     sums = (metrics.where(F.col("second").between(first, last))
             .groupBy("content_id").agg(F.sum("uv").alias("uv")))
-    leaders = top_k(sums, [F.col("uv").desc(), "content_id"], k)
+    leaders = top_k(sums, [F.col("uv").desc(), F.col("content_id").asc_nulls_last()], k)
     return leaders.join(details, "content_id").select("content_id", "uv", "url", "title")
 
 
