@@ -60,7 +60,12 @@ def previous_in_order(df: DataFrame, key: Sequence[str], order: Sequence[str],
     )
     w_b = Window.partitionBy(*key).orderBy(tmp_bucket)
     summary = summary.select(*key, tmp_bucket, F.lag("__last").over(w_b).alias("__carry"))
-    joined = data.join(summary, on=[*key, tmp_bucket], how="left")
+    summary = summary.select(*[F.col(k).alias(f"__s_{k}") for k in key],
+                             F.col(tmp_bucket).alias("__s_b"), "__carry")
+    cond = data[tmp_bucket] == summary["__s_b"]
+    for k in key:
+        cond = cond & data[k].eqNullSafe(summary[f"__s_{k}"])
+    joined = data.join(summary, cond, how="left").drop(*[f"__s_{k}" for k in key], "__s_b")
     for c in carry:
         joined = joined.withColumn(
             prefix + c,
