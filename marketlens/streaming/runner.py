@@ -26,7 +26,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from marketlens.session import scratch_path
 
-END_TIME = dt.datetime(9999, 1, 1)
+# far enough to close every window, near enough for nanosecond pandas timestamps
+END_TIME = dt.datetime(2200, 1, 1)
 END_FLAG = "__end_of_input"
 
 
@@ -40,6 +41,8 @@ def start(df: DataFrame, checkpoint: str, *, path: str | None = None, fmt: str =
         writer = writer.queryName(name)
     if foreach_batch is not None:
         writer = writer.foreachBatch(foreach_batch)
+    elif path is None:
+        writer = writer.format(fmt)
     else:
         writer = writer.format(fmt).option("path", path)
     query = writer.start()
