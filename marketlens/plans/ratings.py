@@ -179,3 +179,24 @@ SELECT row_number() OVER (ORDER BY ts, user_id, movie_id, rating) - 1 AS idx,
        user_id, movie_id, rating, ts
 FROM ratings
 """
+
+
+def clean_titles(movies: DataFrame, width: int = 20) -> DataFrame:
+    """Display titles: cut trailing parts after dashes or underscores, shorten, capitalise."""
+    from marketlens.functions.text import clean_title
+    return movies.select("movie_id", clean_title(F.col("title"), width).alias("clean_title"))
+
+
+def run_clean_titles(spark: SparkSession, base: str) -> DataFrame:
+    return clean_titles(read_table(spark, base, "movies"))
+
+
+CLEAN_TITLES_SQL = """
+WITH t0 AS (SELECT movie_id, coalesce(title, '') AS t FROM movies),
+t1 AS (SELECT movie_id, CASE WHEN strpos(substr(t, 6), '-') > 0
+                             THEN substr(t, 1, 4 + strpos(substr(t, 6), '-')) ELSE t END AS t FROM t0),
+t2 AS (SELECT movie_id, CASE WHEN strpos(substr(t, 6), '_') > 0
+                             THEN substr(t, 1, 4 + strpos(substr(t, 6), '_')) ELSE t END AS t FROM t1),
+t3 AS (SELECT movie_id, CASE WHEN length(t) > 20 THEN substr(t, 1, 20) || '...' ELSE t END AS t FROM t2)
+SELECT movie_id, upper(substr(t, 1, 1)) || substr(t, 2) AS clean_title FROM t3
+"""

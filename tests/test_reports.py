@@ -16,6 +16,7 @@ CASES = [
     (ratings.run_top_by_gender, ratings.TOP_BY_GENDER_SQL, False),
     (ratings.run_band_best, ratings.BAND_BEST_SQL, False),
     (ratings.run_row_index, ratings.ROW_INDEX_SQL, False),
+    (ratings.run_clean_titles, ratings.CLEAN_TITLES_SQL, False),
     (logs.run_status_counts, logs.STATUS_COUNTS_SQL, False),
     (logs.run_latency_histogram, logs.LATENCY_HISTOGRAM_SQL, False),
     (logs.run_access_rollup, logs.ACCESS_ROLLUP_SQL, False),
@@ -53,3 +54,9 @@ def test_split_lateral_matches_java_rules(spark):
 
     want = [(p, len(p.encode("utf-16-be")) // 2, jhash(p)) for p in ["Hello", "", "world", "", "a\U0001F600"]]
     assert got == want
+
+
+def test_clean_title_examples(spark):
+    df = spark.createDataFrame([(1, "ab-cdef-site_x"), (2, "short"), (3, None)], "movie_id long, title string")
+    got = {r.movie_id: r.clean_title for r in ratings.clean_titles(df).collect()}
+    assert got == {1: "Ab-cdef", 2: "Short", 3: ""}
