@@ -152,3 +152,16 @@ def dense_index(df: DataFrame, order: Sequence[str], index_col: str = "idx",
         .withColumn(index_col, F.col("__offset") + F.col("__mid") - F.col("__first"))
         .drop("__pid", "__mid", "__first", "__offset")
     )
+
+
+def spread_for_cpu(df: DataFrame, per_core: int = 2) -> DataFrame:
+    """Round-robin rows over ``per_core`` × cores partitions when the scan gives fewer.
+
+    For CPU-heavy per-row work (tokenizing long texts) a small file read as a
+    handful of splits leaves cores idle; a large input already has more
+    splits than cores and is returned unchanged, so no shuffle is added there.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism * per_core
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)

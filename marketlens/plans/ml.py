@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.functions.text import words
+from marketlens.operators.relational import spread_for_cpu
 from marketlens.session import checkpoint_root
 from marketlens.sources.tables import read_table
 
@@ -48,7 +49,7 @@ def bigrams(docs: DataFrame) -> DataFrame:
 
 
 def run_ngrams(spark: SparkSession, base: str) -> DataFrame:
-    return bigrams(read_table(spark, base, "documents"))
+    return bigrams(spread_for_cpu(read_table(spark, base, "documents")))
 
 
 NGRAMS_SQL = r"""
@@ -80,7 +81,7 @@ def tfidf(docs: DataFrame) -> DataFrame:
 
 
 def run_tfidf(spark: SparkSession, base: str) -> DataFrame:
-    return tfidf(read_table(spark, base, "documents"))
+    return tfidf(spread_for_cpu(read_table(spark, base, "documents")))
 
 
 TFIDF_SQL = r"""
@@ -108,7 +109,7 @@ def hashed_tfidf(docs: DataFrame, features: int = 20) -> DataFrame:
 
 
 def run_tfidf_hashed(spark: SparkSession, base: str) -> DataFrame:
-    return hashed_tfidf(read_table(spark, base, "documents"))
+    return hashed_tfidf(spread_for_cpu(read_table(spark, base, "documents")))
 
 
 # ---------------------------------------------------------------- categorical and polynomial features
@@ -260,7 +261,7 @@ def quality_classifier(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def run_text_classifier(spark: SparkSession, base: str) -> DataFrame:
-    return quality_classifier(read_table(spark, base, "documents"), read_table(spark, base, "labels"))
+    return quality_classifier(spread_for_cpu(read_table(spark, base, "documents")), read_table(spark, base, "labels"))
 
 
 # ---------------------------------------------------------------- clustering

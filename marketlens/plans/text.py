@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.functions.text import java_string_hash, utf16_length, words
-from marketlens.operators.relational import top_k
+from marketlens.operators.relational import spread_for_cpu, top_k
 from marketlens.sources.tables import read_table
 
 # stop words removed before keyword ranking
@@ -91,27 +91,27 @@ def split_lateral(turns: DataFrame, sep: str = " ") -> DataFrame:
 
 
 def run_word_count(spark: SparkSession, base: str) -> DataFrame:
-    return word_count(read_table(spark, base, "documents"))
+    return word_count(spread_for_cpu(read_table(spark, base, "documents")))
 
 
 def run_top_words(spark: SparkSession, base: str) -> DataFrame:
-    return top_words(read_table(spark, base, "documents"))
+    return top_words(spread_for_cpu(read_table(spark, base, "documents")))
 
 
 def run_keywords(spark: SparkSession, base: str) -> DataFrame:
-    return keywords(read_table(spark, base, "documents"))
+    return keywords(spread_for_cpu(read_table(spark, base, "documents")))
 
 
 def run_grep(spark: SparkSession, base: str) -> DataFrame:
-    return grep_counts(read_table(spark, base, "documents"))
+    return grep_counts(spread_for_cpu(read_table(spark, base, "documents")))
 
 
 def run_inverted_index(spark: SparkSession, base: str) -> DataFrame:
-    return inverted_index(read_table(spark, base, "documents"))
+    return inverted_index(spread_for_cpu(read_table(spark, base, "documents")))
 
 
 def run_split_lateral(spark: SparkSession, base: str) -> DataFrame:
-    return split_lateral(read_table(spark, base, "conversations"))
+    return split_lateral(spread_for_cpu(read_table(spark, base, "conversations")))
 
 
 WORD_COUNT_SQL = r"""

@@ -173,20 +173,25 @@ ORDER BY score DESC, shop_id LIMIT 5
 
 # ---------------------------------------------------------------- cohort retention
 
-def cohort_retention(views: DataFrame, shop_ids: DataFrame, start: dt.date,
+def cohort_retention(views: DataFrame, shop_ids: list[int], start: dt.date,
                      end: dt.date) -> DataFrame:
     """Per shop, cohort day d and offset o: share of d's viewers seen again at d+o.
 
-    Each (shop, user) is reduced to a bit mask of the window days it viewed
-    (one aggregation), users with equal masks are merged, and the (day, offset)
-    pairs are expanded from the distinct masks only.  No self-join of views.
+    ``shop_ids`` is a short list (the few shops being studied), so the shop and
+    date filters are literals that reach the Parquet scan.  Each (shop, user)
+    is reduced to a bit mask of the window days it viewed (one aggregation),
+    users with equal masks are merged, and the (day, offset) pairs are
+    expanded from the distinct masks only.  No self-join of views.
     """
+    spark = views.sparkSession
     span = (end - start).days + 1
     start_lit = F.lit(start).cast("date")
+    first_ts = F.lit(dt.datetime.combine(start, dt.time())).cast("timestamp")
+    after_ts = F.lit(dt.datetime.combine(end + dt.timedelta(days=1), dt.time())).cast("timestamp")
     v = (
-        views.join(F.broadcast(shop_ids.select("shop_id")), "shop_id", "left_semi")
+        views.where(F.col("shop_id").isin(*shop_ids)
+                    & (F.col("view_time") >= first_ts) & (F.col("view_time") < after_ts))
         .withColumn("d", F.datediff(F.to_date("view_time"), start_lit))
-        .where((F.col("d") >= 0) & (F.col("d") < span))
     )
     masks = (
         v.groupBy("shop_id", "user_id")
@@ -208,7 +213,7 @@ def cohort_retention(views: DataFrame, shop_ids: DataFrame, start: dt.date,
         .groupBy("shop_id", "d", "offset").agg(F.sum("users").alias("retained"))
     )
     grid = (
-        shop_ids.select("shop_id")
+        spark.createDataFrame([(int(i),) for i in shop_ids], "shop_id long")
         .select("shop_id", F.explode(F.sequence(F.lit(0), F.lit(span - 2))).alias("d"))
         .select("shop_id", "d", F.explode(F.sequence(F.lit(1), F.lit(span - 1) - F.col("d")))
                 .alias("offset"))
@@ -233,7 +238,8 @@ def run_cohort_retention(spark: SparkSession, base: str) -> DataFrame:
     use_utc(spark)
     pay = read_table(spark, base, "user_pay")
     shops = read_table(spark, base, "shop_info")
-    chosen = top_daily_revenue(pay, shops, 3).select("shop_id")
+    # the three leading shops: a bounded, three-row result
+    chosen = [r.shop_id for r in top_daily_revenue(pay, shops, 3).select("shop_id").collect()]
     return cohort_retention(read_table(spark, base, "user_view"), chosen,
                             dt.date(2016, 6, 1), dt.date(2016, 6, 30))
 

@@ -48,9 +48,8 @@ def test_cohort_and_streak_examples(spark):
     views = spark.createDataFrame(
         [(ord(u), 9, day0 + dt.timedelta(days=d)) for u, d in rows],
         "user_id long, shop_id long, view_time timestamp")
-    shops = spark.createDataFrame([(9,)], "shop_id long")
     out = {(r.cohort_day.day, r.offset): r.rate for r in
-           trade.cohort_retention(views, shops, dt.date(2016, 6, 1), dt.date(2016, 6, 30)).collect()}
+           trade.cohort_retention(views, [9], dt.date(2016, 6, 1), dt.date(2016, 6, 30)).collect()}
     assert out[(1, 1)] == pytest.approx(1 / 3) and out[(1, 2)] == pytest.approx(2 / 3)
     pay = spark.createDataFrame([(1, 9, day0)], "user_id long, shop_id long, pay_time timestamp")
     info = spark.createDataFrame([(9, 1)], "shop_id long, per_pay int")
