@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from marketlens.session import use_utc
+
 SCHEMAS: dict[str, str] = {
     # shop dimension
     "shop_info": (
@@ -76,7 +78,12 @@ def table_path(base: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
-    """Read one table under ``base`` with its fixed schema."""
+    """Read one table under ``base`` with its fixed schema.
+
+    Times in these tables are UTC, and every report's dates and hours are UTC
+    calendar values, so the session time zone is pinned to UTC here.
+    """
+    use_utc(spark)
     df = spark.read.schema(schema_of(name)).parquet(table_path(base, name))
     if name == "events":
         # event times are stored without a zone and mean UTC
@@ -92,6 +99,7 @@ def stream_table(spark: SparkSession, base: str, name: str,
     is addressed by a glob that matches only that file, so the same job runs on
     a landing folder that keeps receiving files.
     """
+    use_utc(spark)
     path = table_path(base, name)
     local = path[5:] if path.startswith("file:") else path
     if os.path.isfile(local):
