@@ -136,7 +136,10 @@ def dense_index(df: DataFrame, order: Sequence[str], index_col: str = "idx",
     running total over per-partition counts (one small row per partition).  The
     ordered data is checkpointed so both passes see the same partitions.
     """
-    n = partitions or df.sparkSession.sparkContext.defaultParallelism
+    spark = df.sparkSession
+    # as many ranges as the input has splits (or the shuffle setting), so each
+    # range stays near the size of one input split
+    n = partitions or max(df.rdd.getNumPartitions(), int(spark.conf.get("spark.sql.shuffle.partitions")))
     ranged = (
         df.repartitionByRange(n, *order).sortWithinPartitions(*order)
         .withColumn("__pid", F.spark_partition_id())

@@ -336,9 +336,12 @@ def streak_retention(views: DataFrame, pay: DataFrame, shops: DataFrame,
         .where((F.col("pay_date") >= first) & (F.col("pay_date") <= last))
         .select(F.col("pay_date").alias("cohort_day"), "shop_id")
     )
+    # top has at most 3 rows per cohort day: a bounded table, safe to broadcast
+    top_shops = F.broadcast(top.select("shop_id").distinct())
     hits = (
         views.select("user_id", "shop_id", F.to_date("view_time").alias("view_day"))
         .where((F.col("view_day") >= first) & (F.col("view_day") <= F.date_add(last, days)))
+        .join(top_shops, "shop_id", "left_semi")
         .withColumn("k", F.explode(F.sequence(F.lit(0), F.lit(days))))
         .withColumn("cohort_day", F.date_sub("view_day", F.col("k")))
         .join(F.broadcast(top), ["cohort_day", "shop_id"], "inner")
