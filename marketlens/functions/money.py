@@ -27,3 +27,11 @@ def ratio_half_up(num: str, den: str, scale: int = 2, precision: int = 10) -> Co
 def cents(value: Column) -> Column:
     """A money amount as a whole number of cents, rounded half up."""
     return F.round(value.cast("decimal(38,10)") * 100, 0).cast("long")
+
+
+def percent_text(num: str, den: str) -> Column:
+    """``num / den`` as percent text rounded half up to at most two decimals
+    (``1.5%``, ``2%``); null when ``den`` is 0."""
+    pct = ratio_half_up(f"{num}", f"{den}", scale=4, precision=18) * 100
+    text = F.regexp_replace(F.regexp_replace(pct.cast("decimal(20,2)").cast("string"), r"0+$", ""), r"\.$", "")
+    return F.concat(text, F.lit("%"))

@@ -42,7 +42,7 @@ def subgraph(vertices: DataFrame, edges: DataFrame, vertex_pred: Column | None =
     ids = v.select("id")
     e = (e.join(ids.withColumnRenamed("id", "src"), "src", "left_semi")
          .join(ids.withColumnRenamed("id", "dst"), "dst", "left_semi"))
-    return v, e
+    return v, e.select(edges.columns)
 
 
 def difference(vertices: DataFrame, edges: DataFrame, removed: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -51,7 +51,7 @@ def difference(vertices: DataFrame, edges: DataFrame, removed: DataFrame) -> tup
     v = vertices.join(gone, "id", "left_anti")
     e = (edges.join(gone.withColumnRenamed("id", "src"), "src", "left_anti")
          .join(gone.withColumnRenamed("id", "dst"), "dst", "left_anti"))
-    return v, e
+    return v, e.select(edges.columns)
 
 
 def union(a: tuple[DataFrame, DataFrame], b: tuple[DataFrame, DataFrame]) -> tuple[DataFrame, DataFrame]:
@@ -135,3 +135,12 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
         labels = (labels.join(improved.select("id"), "id", "left_anti").unionByName(improved)).checkpoint()
         changed = improved
     return labels.select("id", F.col("label").alias("component"))
+
+
+def update_edges(edges: DataFrame, values: DataFrame, on: list[str], column: str,
+                 delta: str = "delta") -> DataFrame:
+    """Add ``values[delta]`` to ``column`` of the edges matched on ``on`` (by
+    source, or by both ends); other edges are unchanged."""
+    matched = edges.join(values.select(*on, delta), on, "left")
+    updated = matched.withColumn(column, F.col(column) + F.coalesce(F.col(delta), F.lit(0)))
+    return updated.select(edges.columns)

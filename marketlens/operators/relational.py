@@ -168,3 +168,35 @@ def spread_for_cpu(df: DataFrame, per_core: int = 2) -> DataFrame:
     if df.rdd.getNumPartitions() >= target:
         return df
     return df.repartition(target)
+
+
+def profile(df: DataFrame, keys: Sequence[str], cols: Sequence[str]) -> DataFrame:
+    """Per group and column: count, mean, population deviation, max, min and missing count.
+
+    Columns are unpivoted into (column, value) rows so one aggregation covers
+    them all; NaN counts as missing.
+    """
+    long = df.select(*keys, F.explode(F.array(*[
+        F.struct(F.lit(c).alias("column"),
+                 F.when(~F.isnan(F.col(c).cast("double")), F.col(c).cast("double")).alias("value"))
+        for c in cols])).alias("kv")).select(*keys, "kv.column", "kv.value")
+    return long.groupBy(*keys, "column").agg(
+        F.count("value").alias("count"), F.avg("value").alias("mean"),
+        F.stddev_pop("value").alias("deviation"), F.max("value").alias("max"),
+        F.min("value").alias("min"), F.count_if(F.col("value").isNull()).alias("missing"))
+
+
+def partition_summary(df: DataFrame, col: str) -> DataFrame:
+    """Rows, sum and sorted contents of ``col`` in each partition, with its index."""
+    return (df.groupBy(F.spark_partition_id().alias("partition"))
+            .agg(F.count(F.lit(1)).alias("rows"), F.sum(col).alias("total"),
+                 F.sort_array(F.collect_list(col)).alias("items")))
+
+
+def zip_by_position(left: DataFrame, right: DataFrame, left_order: Sequence[str],
+                    right_order: Sequence[str]) -> DataFrame:
+    """Pair the i-th row of ``left`` with the i-th row of ``right`` (equal lengths)."""
+    l_idx = dense_index(left, left_order, "__i")
+    r_idx = dense_index(right, right_order, "__i")
+    r_cols = [F.col(c).alias(f"right_{c}") for c in right.columns]
+    return l_idx.join(r_idx.select("__i", *r_cols), "__i").drop("__i")

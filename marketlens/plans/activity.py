@@ -124,7 +124,8 @@ def build_history(pay: DataFrame) -> DataFrame:
 
 def write_history(history: DataFrame, path: str, partitions: int | None = None) -> None:
     """Store the history sorted by row key so key ranges read only a few row groups."""
-    n = partitions or history.sparkSession.sparkContext.defaultParallelism
+    spark = history.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     (history.repartitionByRange(n, "row_key").sortWithinPartitions("row_key")
      .write.mode("overwrite").parquet(path))
 
@@ -192,18 +193,28 @@ def merge_counts(stored: DataFrame, deltas: DataFrame) -> DataFrame:
         F.greatest(F.col("s.update_time"), F.col("d.update_time")).alias("update_time"))
 
 
+def replace_counts(stored: DataFrame, updates: DataFrame) -> DataFrame:
+    """Upsert: insert new shops and replace the stored count of known ones."""
+    kept = stored.join(updates.select("shop_id"), "shop_id", "left_anti")
+    return kept.unionByName(updates.select("shop_id", "trade_count", "update_time"))
+
+
 class CounterStore:
     """A counter table kept as numbered snapshots, with a log of applied batches.
 
+    By default a batch adds its deltas; with ``replace=True`` it replaces the
+    counts of the shops it names (an upsert).
+
     ``apply(batch_id, deltas)`` writes snapshot n+1 = snapshot n + deltas and
     records the batch id with it; a batch id already recorded is skipped, so a
     retried batch is applied exactly once.  Snapshots are never rewritten in
     place: a reader of snapshot n is never disturbed by a writer.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, replace: bool = False):
         self.spark = spark
         self.path = path.rstrip("/")
+        self.replace = replace
 
     def _versions(self) -> DataFrame | None:
         try:
@@ -227,6 +238,9 @@ class CounterStore:
             return set()
         return {r.batch_id for r in applied.select("batch_id").distinct().collect()}
 
+    def _merge(self, stored: DataFrame, batch: DataFrame) -> DataFrame:
+        return replace_counts(stored, batch) if self.replace else merge_counts(stored, batch)
+
     def apply(self, batch_id: str, deltas: DataFrame) -> DataFrame:
         latest = self.latest_version()
         if latest is not None and batch_id in self.applied_batches():
@@ -234,7 +248,7 @@ class CounterStore:
         if latest is None:
             merged, version = deltas, 0
         else:
-            merged, version = merge_counts(self.snapshot(latest), deltas), latest + 1
+            merged, version = self._merge(self.snapshot(latest), deltas), latest + 1
         merged.select("shop_id", "trade_count", "update_time").write.mode("overwrite").parquet(
             f"{self.path}/counters/version={version}")
         self.spark.createDataFrame([(batch_id, version)], "batch_id string, version int").write.mode(
