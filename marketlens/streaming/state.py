@@ -267,7 +267,8 @@ def _with_control(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.Da
     (shop_id,) = key
     latest = state.get[0] if state.exists else 0
     rows = pd.concat(list(batches), ignore_index=True)
-    rows = rows.sort_values(["timestamp", "is_data", "offset"], kind="stable")
+    rows["is_control"] = ~rows["is_data"].astype(bool)
+    rows = rows.sort_values(["timestamp", "is_control", "offset"], kind="stable")
     out = []
     for is_data, control, partition, offset in zip(rows["is_data"], rows["control"], rows["partition"],
                                                   rows["offset"]):
@@ -286,7 +287,7 @@ def attach_control(data: DataFrame, controls: DataFrame) -> DataFrame:
     ``data`` has (partition, offset, shop_id, timestamp); ``controls`` has
     (shop_id, timestamp, control).  Both streams are merged into one tagged
     stream; within a micro-batch a shop's rows are taken in arrival order,
-    controls before data at equal times.
+    data before controls at equal times.
     """
     tagged = data.select("shop_id", "timestamp", F.lit(True).alias("is_data"),
                          F.lit(None).cast("long").alias("control"), "partition", "offset").unionByName(

@@ -45,3 +45,45 @@ def test_arrival_windows_cover_every_record_twice(spark, small):
     rows = windows.run_processing_window(spark, small).collect()
     total = spark.read.parquet(f"{small}/pay_topic.parquet").count()
     assert sum(r.records for r in rows) == 2 * total
+
+
+def _landing_run(spark, base, name, build, keys, duck, sql, order):
+    """Feed a table to a stream in two arrivals; the second run restarts from the checkpoint."""
+    import os
+    import shutil
+
+    from marketlens.session import scratch_path
+    from marketlens.sources.tables import stream_table
+    from marketlens.streaming import runner
+    from tests.streams import stage
+    full = stage(spark, base, name, 4, order)
+    landing = scratch_path(spark, "landing")
+    os.makedirs(f"{landing}/{name}.parquet")
+    files = sorted(f for f in os.listdir(f"{full}/{name}.parquet") if f.endswith(".parquet"))
+    out, ck = scratch_path(spark, "out"), scratch_path(spark, "ck")
+    for i, chunk in enumerate((files[:2], files[2:])):
+        for j, f in enumerate(chunk):
+            target = f"{landing}/{name}.parquet/{f}"
+            shutil.copy(f"{full}/{name}.parquet/{f}", target)
+            stamp = 1_700_000_000 + 10 * (2 * i + j)
+            os.utime(target, (stamp, stamp))
+        result = runner.upsert_run(build(stream_table(spark, landing, name, 1)), keys, name,
+                                   checkpoint=ck, out=out)
+    return result
+
+
+def test_running_count_resumes_after_a_stop(spark, base, duck):
+    from pyspark.sql import functions as F
+    result = _landing_run(spark, base, "user_pay",
+                          lambda s: s.groupBy("shop_id").agg(F.count(F.lit(1)).alias("rows")),
+                          ["shop_id"], duck, None, "pay_time")
+    assert_matches_sql(state.with_total(result), duck, state.RUNNING_COUNT_SQL)
+
+
+def test_word_count_resumes_after_a_stop(spark, small, duck):
+    from pyspark.sql import functions as F
+    from tests.compare import duck_connection
+    result = _landing_run(spark, small, "documents",
+                          lambda s: state.stream_words(s).groupBy("word").agg(F.count(F.lit(1)).alias("occurrences")),
+                          ["word"], duck, None, "doc_id")
+    assert_matches_sql(result, duck_connection(small), state.STREAM_WORD_COUNT_SQL)
