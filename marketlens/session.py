@@ -22,7 +22,9 @@ def build_session(master: str = "local[*]", app: str = "marketlens",
     """A session with the settings every job here assumes.
 
     AQE re-plans joins and coalesces shuffle partitions from runtime sizes, and
-    skew-join splitting handles hot keys such as one very popular shop.
+    skew-join splitting handles hot keys such as one very popular shop.  When
+    the deployment names no checkpoint folder, a private one is registered
+    (local runs only).
     """
     builder = (
         SparkSession.builder.master(master).appName(app)
@@ -39,6 +41,7 @@ def build_session(master: str = "local[*]", app: str = "marketlens",
         builder = builder.config(key.replace("__", "."), value)
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
+    checkpoint_root(spark)
     return spark
 
 
@@ -51,18 +54,13 @@ def use_utc(spark: SparkSession) -> None:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session.
 
-    Read from ``spark.checkpoint.dir`` (or the context's checkpoint dir).  When
-    neither is set, a private folder is created and registered, which is only
-    appropriate for local runs.
+    Read from ``spark.checkpoint.dir`` (or the context's checkpoint dir).  Only
+    when neither is set is a private folder created and registered with the
+    context, which is appropriate for local runs alone.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        current = spark.sparkContext.getCheckpointDir()
-        if current:
-            root = current
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
         root = tempfile.mkdtemp(prefix="marketlens-ckpt-")
-        spark.conf.set("spark.checkpoint.dir", root)
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import os
-import tempfile
 import time
 
 import pytest
@@ -22,8 +21,9 @@ def data_root() -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("local[4]", "marketlens-tests", shuffle_partitions=4,
-                            spark__checkpoint__dir=tempfile.mkdtemp(prefix="ml-ckpt-"))
+    # the checkpoint folder comes from the deployment's settings; build_session
+    # registers a private one only when none is configured
+    session = build_session("local[4]", "marketlens-tests", shuffle_partitions=4)
     yield session
     session.stop()
 
