@@ -15,6 +15,15 @@ from pyspark.sql import functions as F
 from marketlens.session import checkpoint_root
 
 
+CHECKPOINT_EVERY = 3
+
+
+def _cut(state: DataFrame, step: int) -> DataFrame:
+    """Per-vertex state of a round: checkpointed every few rounds to cut lineage
+    (and survive lost executors), otherwise kept in memory and on disk."""
+    return state.checkpoint() if step % CHECKPOINT_EVERY == 0 else state.persist()
+
+
 def _prepare_edges(edges: DataFrame, cols: list[str]) -> DataFrame:
     checkpoint_root(edges.sparkSession)
     return edges.select(*cols).repartition("src").checkpoint()
@@ -101,15 +110,17 @@ def shortest_paths(vertices: DataFrame, edges: DataFrame, source, cost: str = "c
     e = _prepare_edges(edges, ["src", "dst", cost])
     dist = spark.createDataFrame([(source, 0)], "id long, d long")
     frontier = dist
-    for _ in range(max_steps):
+    for step in range(1, max_steps + 1):
         offers = (frontier.join(e, frontier["id"] == e["src"])
                   .groupBy(F.col("dst").alias("id")).agg(F.min(F.col("d") + F.col(cost)).alias("d")))
         improved = (offers.join(dist.withColumnRenamed("d", "old"), "id", "left")
                     .where(F.col("old").isNull() | (F.col("d") < F.col("old")))
-                    .select("id", "d")).checkpoint()
+                    .select("id", "d")).persist()
         if improved.isEmpty():
+            improved.unpersist()
             break
-        dist = (dist.join(improved.select("id"), "id", "left_anti").unionByName(improved)).checkpoint()
+        dist = _cut(dist.join(improved.select("id"), "id", "left_anti").unionByName(improved), step)
+        frontier.unpersist()
         frontier = improved
     return vertices.select("id").join(dist, "id", "left").select("id", F.col("d").alias("distance"))
 
@@ -125,14 +136,16 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
     e = _prepare_edges(both, ["src", "dst"])
     labels = vertices.select("id", F.col("id").alias("label")).checkpoint()
     changed = labels
-    for _ in range(max_rounds):
+    for step in range(1, max_rounds + 1):
         offers = (changed.join(e, changed["id"] == e["src"])
                   .groupBy(F.col("dst").alias("id")).agg(F.min("label").alias("label")))
         improved = (offers.join(labels.withColumnRenamed("label", "old"), "id")
-                    .where(F.col("label") < F.col("old")).select("id", "label")).checkpoint()
+                    .where(F.col("label") < F.col("old")).select("id", "label")).persist()
         if improved.isEmpty():
+            improved.unpersist()
             break
-        labels = (labels.join(improved.select("id"), "id", "left_anti").unionByName(improved)).checkpoint()
+        labels = _cut(labels.join(improved.select("id"), "id", "left_anti").unionByName(improved), step)
+        changed.unpersist()
         changed = improved
     return labels.select("id", F.col("label").alias("component"))
 

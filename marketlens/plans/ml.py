@@ -69,11 +69,14 @@ def tfidf(docs: DataFrame) -> DataFrame:
     """tf × ln((N + 1) / (df + 1)) for every word of every document.
 
     N is a scalar subquery; document frequencies are one aggregation over the
-    (document, word) counts.
+    (document, word) counts, joined back by word (AQE splits a skewed word).
     """
     n_docs = docs.agg(F.count(F.lit(1))).scalar()
+    checkpoint_root(docs.sparkSession)
+    # term counts feed both the document frequencies and the result: written
+    # once to the checkpoint folder so the texts are tokenized only once
     tf = (docs.select("doc_id", F.explode(words(F.col("text"))).alias("word"))
-          .groupBy("doc_id", "word").agg(F.count(F.lit(1)).alias("tf")))
+          .groupBy("doc_id", "word").agg(F.count(F.lit(1)).alias("tf"))).checkpoint()
     df_ = tf.groupBy("word").agg(F.count(F.lit(1)).alias("df"))
     return (tf.join(df_, "word")
             .withColumn("idf", F.log((n_docs + 1) / (F.col("df") + 1)))

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -51,22 +52,32 @@ def _rolling(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFra
     pending = pending.sort_values(["ts", "event_id"], kind="stable")
     ready = pending[pending["ts"] < watermark_us]
     keep = pending[pending["ts"] >= watermark_us]
-    rows = []
-    for ts, event_id, value in zip(ready["ts"], ready["event_id"], ready["value"]):
-        prior = total
-        total = total + value
-        low = value if low is None or value < low else low
-        if high is None or value > high:
-            high, high_id = value, event_id
-        n += 1
-        rows.append((event_id, user_id, ts, total, low, high, prior, high_id))
+    out = None
+    if len(ready):
+        values = ready["value"].to_numpy(dtype="float64")
+        ids = ready["event_id"].to_numpy(dtype="int64")
+        sums = total + np.cumsum(values)
+        prior = sums - values
+        lows = np.minimum.accumulate(values if low is None else np.concatenate([[low], values]))
+        highs = np.maximum.accumulate(values if high is None else np.concatenate([[high], values]))
+        if low is not None:
+            lows, highs = lows[1:], highs[1:]
+        # the holder of the maximum changes only where a value beats every earlier one
+        before = np.concatenate([[-np.inf if high is None else high], highs[:-1]])
+        holder = np.where(values > before, ids, -1)
+        holder = np.maximum.accumulate(np.where(holder >= 0, np.arange(len(ids)), -1))
+        holder_ids = np.where(holder >= 0, ids[np.maximum(holder, 0)], -1 if high_id is None else high_id)
+        out = pd.DataFrame({"event_id": ids, "user_id": user_id, "ts": ready["ts"].to_numpy(),
+                            "running_sum": sums, "running_min": lows, "running_max": highs,
+                            "prior_sum": prior, "max_event_id": holder_ids})
+        n += len(ids)
+        total, low, high = float(sums[-1]), float(lows[-1]), float(highs[-1])
+        high_id = int(holder_ids[-1])
     state.update((n, total, low, high, high_id, keep["ts"].tolist(), keep["event_id"].tolist(),
                   keep["value"].tolist()))
     if len(keep):
         state.setTimeoutTimestamp(int(keep["ts"].min() // 1000) + 1)
-    if rows:
-        out = pd.DataFrame(rows, columns=["event_id", "user_id", "ts", "running_sum", "running_min",
-                                          "running_max", "prior_sum", "max_event_id"])
+    if out is not None:
         out["ts"] = pd.to_datetime(out["ts"], unit="us")
         yield out
 
