@@ -115,19 +115,20 @@ def run_weighted_mean(spark: SparkSession, base: str) -> DataFrame:
 
 
 DAILY_SQL = """
-SELECT day, sum(pv) AS pv, sum(uv) AS uv, sum(ip) AS ip
+SELECT day, CAST(sum(pv) AS BIGINT) AS pv, CAST(sum(uv) AS BIGINT) AS uv, CAST(sum(ip) AS BIGINT) AS ip
 FROM site_traffic WHERE dim_id = 0 GROUP BY day ORDER BY day
 """
 
 BY_DIMENSION_SQL = """
-SELECT d.dim_id, d.value, sum(t.pv) AS pv, sum(t.uv) AS uv, sum(t.ip) AS ip
+SELECT d.dim_id, d.value, CAST(sum(t.pv) AS BIGINT) AS pv, CAST(sum(t.uv) AS BIGINT) AS uv,
+       CAST(sum(t.ip) AS BIGINT) AS ip
 FROM site_traffic t JOIN traffic_dims d ON d.dim_id = t.dim_id
 WHERE d.type = 'browser'
 GROUP BY d.dim_id, d.value ORDER BY uv DESC, d.dim_id
 """
 
 BY_REGION_SQL = """
-SELECT d.dim_id, d.value, sum(t.uv) AS uv,
+SELECT d.dim_id, d.value, CAST(sum(t.uv) AS BIGINT) AS uv,
        (SELECT coalesce(min(second), 0) FROM site_traffic) AS first_second
 FROM site_traffic t JOIN traffic_dims d ON d.dim_id = t.dim_id
 WHERE d.type = 'region' AND t.second BETWEEN 1464739200 AND 1465343999
@@ -135,7 +136,8 @@ GROUP BY d.dim_id, d.value
 """
 
 BY_LABEL_SQL = """
-SELECT d.type, d.dim_id, d.value, sum(t.pv) AS pv, sum(t.uv) AS uv, sum(t.ip) AS ip
+SELECT d.type, d.dim_id, d.value, CAST(sum(t.pv) AS BIGINT) AS pv, CAST(sum(t.uv) AS BIGINT) AS uv,
+       CAST(sum(t.ip) AS BIGINT) AS ip
 FROM site_traffic t JOIN traffic_dims d ON d.dim_id = t.dim_id
 WHERE d.type IN ('gender', 'channel')
 GROUP BY d.type, d.dim_id, d.value

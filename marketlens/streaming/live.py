@@ -88,7 +88,7 @@ WITH d AS (
   FROM pay_topic),
 v AS (
   SELECT partition, "offset", TRY_CAST(trim(key) AS BIGINT) AS user_id, TRY_CAST(s AS BIGINT) AS shop_id,
-         CAST(try_strptime(t, '%Y-%m-%d %H:%M:%S') AS TIMESTAMP) AS pay_time, "timestamp"
+         timezone('UTC', CAST(try_strptime(t, '%Y-%m-%d %H:%M:%S') AS TIMESTAMP)) AS pay_time, "timestamp"
   FROM d
   WHERE regexp_full_match(s, '-?[0-9]+') AND TRY_CAST(s AS BIGINT) IS NOT NULL
     AND regexp_full_match(t, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
@@ -157,9 +157,8 @@ def run_province_counts(spark: SparkSession, base: str) -> DataFrame:
 
 
 LEADERBOARD_SQL = TOPIC_DECODE + """
-, live AS (SELECT shop_id, count(DISTINCT pay_time) AS n,
-                 CAST(timezone('UTC', max("timestamp")) AS TIMESTAMP) AS t FROM v GROUP BY shop_id),
-stored AS (SELECT shop_id, count(*) AS n, CAST(timezone('UTC', max(pay_time)) AS TIMESTAMP) AS t FROM user_pay
+, live AS (SELECT shop_id, count(DISTINCT pay_time) AS n, max("timestamp") AS t FROM v GROUP BY shop_id),
+stored AS (SELECT shop_id, count(*) AS n, max(pay_time) AS t FROM user_pay
            WHERE pay_time < TIMESTAMPTZ '2016-06-24 00:00:00+00' GROUP BY shop_id),
 tot AS (SELECT shop_id, CAST(sum(n) AS BIGINT) AS trade_count, max(t) AS update_time
         FROM (SELECT shop_id, n, t FROM live UNION ALL SELECT shop_id, n, t FROM stored)
@@ -318,6 +317,6 @@ LATE_EVENT_AUDIT_SQL = TOPIC_DECODE + """
 SELECT partition, "offset", pay_time AS event_time,
        coalesce(pay_time < max(pay_time) OVER (PARTITION BY partition ORDER BY "offset"
                 ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - INTERVAL 1 MINUTE, false) AS late_max,
-       pay_time < CAST(timezone('UTC', "timestamp") AS TIMESTAMP) - INTERVAL 5 SECOND AS late_clock
+       pay_time < "timestamp" - INTERVAL 5 SECOND AS late_clock
 FROM v
 """

@@ -112,7 +112,7 @@ r AS (
          coalesce(sum(value) OVER (PARTITION BY user_id ORDER BY ts, event_id
                                    ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS prior_sum
   FROM e WINDOW w AS (PARTITION BY user_id ORDER BY ts, event_id ROWS UNBOUNDED PRECEDING))
-SELECT r.event_id, r.user_id, r.ts, r.running_sum, r.running_min, r.running_max, r.prior_sum,
+SELECT r.event_id, r.user_id, timezone('UTC', r.ts) AS ts, r.running_sum, r.running_min, r.running_max, r.prior_sum,
        (SELECT e2.event_id FROM e e2
         WHERE e2.user_id IS NOT DISTINCT FROM r.user_id AND (e2.ts, e2.event_id) <= (r.ts, r.event_id)
           AND e2.value = r.running_max
