@@ -11,10 +11,12 @@ even when rows arrive out of order.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
@@ -24,6 +26,10 @@ from marketlens.session import scratch_path, use_utc
 from marketlens.sources.tables import stream_table
 from marketlens.streaming import runner
 
+# The per-key functions below run in Python workers.  They are shipped by
+# value with the query, so executors need pandas and numpy but not this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # ---------------------------------------------------------------- running aggregates in event order
 
 ROLLING_OUT = ("event_id long, user_id long, ts timestamp, running_sum double, running_min double, "
