@@ -78,7 +78,9 @@ def tfidf(docs: DataFrame) -> DataFrame:
     tf = (docs.select("doc_id", F.explode(words(F.col("text"))).alias("word"))
           .groupBy("doc_id", "word").agg(F.count(F.lit(1)).alias("tf"))).checkpoint()
     df_ = tf.groupBy("word").agg(F.count(F.lit(1)).alias("df"))
-    return (tf.join(df_, "word")
+    # the per-word table is hashed per partition (no sort of the term counts);
+    # AQE still splits a partition holding a very common word
+    return (tf.join(df_.hint("shuffle_hash"), "word")
             .withColumn("idf", F.log((n_docs + 1) / (F.col("df") + 1)))
             .select("doc_id", "word", "tf", "idf", (F.col("tf") * F.col("idf")).alias("tfidf")))
 
