@@ -62,15 +62,17 @@ def previous_in_order(df: DataFrame, key: Sequence[str], order: Sequence[str],
     summary = summary.select(*key, tmp_bucket, F.lag("__last").over(w_b).alias("__carry"))
     summary = summary.select(*[F.col(k).alias(f"__s_{k}") for k in key],
                              F.col(tmp_bucket).alias("__s_b"), "__carry")
-    cond = data[tmp_bucket] == summary["__s_b"]
+    # only the first row of each (key, bucket) needs the carried value: join
+    # those (one per bucket) and leave every other row where it is
+    firsts = data.where(F.col("__pos") == 1)
+    cond = firsts[tmp_bucket] == summary["__s_b"]
     for k in key:
-        cond = cond & data[k].eqNullSafe(summary[f"__s_{k}"])
-    joined = data.join(summary, cond, how="left").drop(*[f"__s_{k}" for k in key], "__s_b")
+        cond = cond & firsts[k].eqNullSafe(summary[f"__s_{k}"])
+    carried = firsts.join(summary, cond, how="left").drop(*[f"__s_{k}" for k in key], "__s_b")
     for c in carry:
-        joined = joined.withColumn(
-            prefix + c,
-            F.when(F.col("__pos") == 1, F.col(f"__carry.{c}")).otherwise(F.col(prefix + c)),
-        )
+        carried = carried.withColumn(prefix + c, F.col(f"__carry.{c}"))
+    joined = data.where(F.col("__pos") > 1).withColumn("__carry", F.lit(None).cast(
+        carried.schema["__carry"].dataType)).unionByName(carried)
     return joined.drop(tmp_bucket, "__pos", "__carry")
 
 
