@@ -18,6 +18,7 @@ windows; the marker's own output is filtered away.
 from __future__ import annotations
 
 import datetime as dt
+import os
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,12 +32,25 @@ END_TIME = dt.datetime(2200, 1, 1)
 END_FLAG = "__end_of_input"
 
 
+def _is_new_checkpoint(checkpoint: str) -> bool:
+    local = checkpoint[5:] if checkpoint.startswith("file:") else checkpoint
+    return local.startswith("/") and not os.path.exists(os.path.join(local, "offsets"))
+
+
 def start(df: DataFrame, checkpoint: str, *, path: str | None = None, fmt: str = "parquet",
           mode: str = "append", foreach_batch: Callable | None = None,
-          name: str | None = None) -> StreamingQuery:
-    """Start ``df`` with an available-now trigger and wait for it to finish."""
+          name: str | None = None, trigger: dict | None = None,
+          wait: bool = True) -> StreamingQuery:
+    """Start ``df`` and, for the default available-now trigger, wait for it to finish.
+
+    ``trigger`` takes ``DataStreamWriter.trigger`` keywords, for instance
+    ``{"processingTime": "5 seconds"}`` for a continuously running job.  A new
+    checkpoint fixes the number of state partitions for the life of the query;
+    it is set to the cluster's core count rather than the batch shuffle setting.
+    """
+    spark = df.sparkSession
     writer = (df.writeStream.outputMode(mode).option("checkpointLocation", checkpoint)
-              .trigger(availableNow=True))
+              .trigger(**(trigger or {"availableNow": True})))
     if name:
         writer = writer.queryName(name)
     if foreach_batch is not None:
@@ -45,8 +59,15 @@ def start(df: DataFrame, checkpoint: str, *, path: str | None = None, fmt: str =
         writer = writer.format(fmt)
     else:
         writer = writer.format(fmt).option("path", path)
-    query = writer.start()
-    query.awaitTermination()
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    if _is_new_checkpoint(checkpoint):
+        spark.conf.set("spark.sql.shuffle.partitions", str(spark.sparkContext.defaultParallelism))
+    try:
+        query = writer.start()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
+    if wait and trigger is None:
+        query.awaitTermination()
     return query
 
 
