@@ -44,17 +44,38 @@ def distinct_pair_counts(payments: DataFrame, key: str) -> DataFrame:
             .groupBy(key).agg(F.count(F.lit(1)).alias("trade_count")))
 
 
+def side_outputs_writer(quarantine_path: str, arrivals_path: str):
+    """``foreachBatch`` that quarantines malformed records and records, per shop,
+    the latest arrival of the batch's valid records (replays included).
+
+    Both need no state across batches: arrivals combine by ``max`` when read.
+    Outputs go under ``batch_id=<n>``, so a retried batch replaces its own.
+    """
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            malformed_records(batch).write.mode("overwrite").parquet(f"{quarantine_path}/batch_id={batch_id}")
+            (decoded(batch).groupBy("shop_id").agg(F.max("timestamp").alias("last_arrival"))
+             .write.mode("overwrite").parquet(f"{arrivals_path}/batch_id={batch_id}"))
+        finally:
+            batch.unpersist()
+    return handle
+
+
 def live_shop_counts(spark: SparkSession, records: DataFrame, name: str = "live-shop") -> DataFrame:
     """Per shop: distinct event times (replays count once) and the latest arrival.
 
-    Two update-mode queries feed two counter tables: the deduplicated count and
-    the latest arrival over all valid records, replays included.
+    One stateful query keeps the deduplicated counts; one stateless query
+    writes the quarantine and per-batch latest arrivals.
     """
-    payments = decoded(records)
-    counts = runner.upsert_run(distinct_pair_counts(payments, "shop_id"), ["shop_id"], f"{name}-counts")
-    arrivals = runner.upsert_run(
-        payments.groupBy("shop_id").agg(F.max("timestamp").alias("last_arrival")),
-        ["shop_id"], f"{name}-arrivals")
+    counts = runner.upsert_run(distinct_pair_counts(decoded(records), "shop_id"), ["shop_id"],
+                               f"{name}-counts")
+    quarantine_path = scratch_path(spark, f"{name}-quarantine")
+    arrivals_path = scratch_path(spark, f"{name}-arrivals")
+    runner.start(records, scratch_path(spark, f"{name}-side-checkpoint"),
+                 foreach_batch=side_outputs_writer(quarantine_path, arrivals_path))
+    arrivals = (runner.read_batches(spark, arrivals_path, "shop_id long, last_arrival timestamp")
+                .groupBy("shop_id").agg(F.max("last_arrival").alias("last_arrival")))
     joined = counts.join(arrivals, counts["shop_id"].eqNullSafe(arrivals["shop_id"]), "full")
     return joined.select(F.coalesce(counts["shop_id"], arrivals["shop_id"]).alias("shop_id"),
                          F.coalesce("trade_count", F.lit(0)).cast("long").alias("trade_count"),
@@ -71,9 +92,7 @@ def live_city_counts(spark: SparkSession, records: DataFrame, shops: DataFrame,
 
 def run_live_shop_counts(spark: SparkSession, base: str) -> DataFrame:
     use_utc(spark)
-    records = stream_table(spark, base, "pay_topic")
-    quarantine(spark, records, scratch_path(spark, "topic-quarantine"))
-    return live_shop_counts(spark, records)
+    return live_shop_counts(spark, stream_table(spark, base, "pay_topic"))
 
 
 def run_live_city_counts(spark: SparkSession, base: str) -> DataFrame:
