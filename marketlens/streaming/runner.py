@@ -31,6 +31,9 @@ from marketlens.session import scratch_path
 END_TIME = dt.datetime(2200, 1, 1)
 END_FLAG = "__end_of_input"
 
+# state store for large keyed state: off-heap, with incremental checkpoints
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def _is_new_checkpoint(checkpoint: str) -> bool:
     local = checkpoint[5:] if checkpoint.startswith("file:") else checkpoint
@@ -46,7 +49,8 @@ def start(df: DataFrame, checkpoint: str, *, path: str | None = None, fmt: str =
     ``trigger`` takes ``DataStreamWriter.trigger`` keywords, for instance
     ``{"processingTime": "5 seconds"}`` for a continuously running job.  A new
     checkpoint fixes the number of state partitions for the life of the query;
-    it is set to the cluster's core count rather than the batch shuffle setting.
+    it is set to the cluster's core count rather than the batch shuffle setting,
+    and state is kept in RocksDB, which holds days of dedup or join state off-heap.
     """
     spark = df.sparkSession
     writer = (df.writeStream.outputMode(mode).option("checkpointLocation", checkpoint)
@@ -59,13 +63,20 @@ def start(df: DataFrame, checkpoint: str, *, path: str | None = None, fmt: str =
         writer = writer.format(fmt)
     else:
         writer = writer.format(fmt).option("path", path)
-    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    settings = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
+                "spark.sql.streaming.stateStore.providerClass": ROCKSDB}
+    previous = {k: spark.conf.get(k, None) for k in settings}
     if _is_new_checkpoint(checkpoint):
-        spark.conf.set("spark.sql.shuffle.partitions", str(spark.sparkContext.defaultParallelism))
+        for k, v in settings.items():
+            spark.conf.set(k, v)
     try:
         query = writer.start()
     finally:
-        spark.conf.set("spark.sql.shuffle.partitions", previous)
+        for k, v in previous.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
     if wait and trigger is None:
         query.awaitTermination()
     return query
