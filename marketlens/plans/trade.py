@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from marketlens.functions.money import ratio_half_up
 from marketlens.operators.relational import rank_within, top_k
-from marketlens.session import scratch_path, use_utc
+from marketlens.session import checkpoint_root, scratch_path, use_utc
 from marketlens.sources.tables import read_table, shops_with_defaults
 
 
@@ -131,13 +131,16 @@ def popular_shops(pay: DataFrame, shops: DataFrame, cities: DataFrame,
 
     ``score = 0.7·per_pay/5 + 0.3·revenue/max_revenue`` where the maximum is
     over all shops with payments, taken before the category and city filter.
-    The maximum is a scalar subquery, evaluated once, not a join.
+    The maximum is a scalar subquery over the per-shop table, not a join.
     """
+    checkpoint_root(pay.sparkSession)
+    # one row per shop, used twice (the maximum and the ranking): written once so
+    # the payments are scanned and aggregated a single time
     revenue = (
         payments_per_shop(pay)
         .join(shops.select("shop_id", "city_name", "per_pay", "cate_3_name"), "shop_id")
         .withColumn("revenue", F.col("per_pay").cast("long") * F.col("payments"))
-    )
+    ).checkpoint()
     max_revenue = revenue.agg(F.max("revenue")).scalar()
     # geo_city has a fixed, small size (a few hundred cities): broadcast is safe
     chosen = (
