@@ -11,6 +11,8 @@
 from __future__ import annotations
 
 import datetime as dt
+import time
+import uuid
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -127,7 +129,7 @@ def write_history(history: DataFrame, path: str, partitions: int | None = None)
     spark = history.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     (history.repartitionByRange(n, "row_key").sortWithinPartitions("row_key")
-     .write.mode("overwrite").parquet(path))
+     .write.mode("errorifexists").parquet(path))
 
 
 def lookup_history(history: DataFrame, shops: DataFrame, user_id: int,
@@ -208,7 +210,7 @@ class CounterStore:
     ``apply(batch_id, deltas)`` writes snapshot n+1 = snapshot n + deltas and
     records the batch id with it; a batch id already recorded is skipped, so a
     retried batch is applied exactly once.  Snapshots are never rewritten in
-    place: a reader of snapshot n is never disturbed by a writer.
+    place and nothing is deleted: a reader of snapshot n is never disturbed.
     """
 
     def __init__(self, spark: SparkSession, path: str, replace: bool = False):
@@ -230,7 +232,10 @@ class CounterStore:
 
     def snapshot(self, version: int | None = None) -> DataFrame:
         v = self.latest_version() if version is None else version
-        return self.spark.read.parquet(f"{self.path}/counters/version={v}")
+        rows = self.spark.read.parquet(f"{self.path}/counters/version={v}")
+        # a version written twice (an apply retried after a crash) keeps its newest attempt
+        newest = rows.agg(F.max("attempt")).scalar()
+        return rows.where(F.col("attempt") == newest).drop("attempt")
 
     def applied_batches(self) -> set[str]:
         applied = self._versions()
@@ -249,8 +254,8 @@ class CounterStore:
             merged, version = deltas, 0
         else:
             merged, version = self._merge(self.snapshot(latest), deltas), latest + 1
-        merged.select("shop_id", "trade_count", "update_time").write.mode("overwrite").parquet(
-            f"{self.path}/counters/version={version}")
+        merged.select("shop_id", "trade_count", "update_time").write.mode("errorifexists").parquet(
+            f"{self.path}/counters/version={version}/attempt={time.time_ns():020d}-{uuid.uuid4().hex[:8]}")
         self.spark.createDataFrame([(batch_id, version)], "batch_id string, version int").write.mode(
             "append").parquet(f"{self.path}/applied")
         return self.snapshot(version)
@@ -282,7 +287,7 @@ def load_with_metrics(pay: DataFrame, shops: DataFrame, path: str) -> dict:
     observed = joined.observe(
         obs, F.count(F.lit(1)).alias("rows"), F.count_if(F.col("__known")).alias("known"),
         F.min("pay_time").alias("first_pay"), F.max("pay_time").alias("last_pay"))
-    observed.drop("__known").write.mode("overwrite").parquet(path)
+    observed.drop("__known").write.mode("errorifexists").parquet(path)
     return obs.get
 
 

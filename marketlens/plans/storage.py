@@ -34,13 +34,14 @@ def multiset_equal(a: DataFrame, b: DataFrame) -> DataFrame:
 
 
 def format_roundtrip(df: DataFrame, root: str, formats=("json", "parquet", "orc")) -> DataFrame:
-    """Write ``df`` in each format, read it back (JSON with an inferred schema),
-    cast to the original types and compare as a multiset."""
+    """Write ``df`` in each format under ``root`` (a new folder), read it back
+    (JSON with an inferred schema), cast to the original types and compare as
+    a multiset."""
     spark = df.sparkSession
     results = []
     for fmt in formats:
         path = f"{root}/{fmt}"
-        df.write.mode("overwrite").format(fmt).save(path)
+        df.write.mode("errorifexists").format(fmt).save(path)
         back = spark.read.format(fmt).load(path)
         back = back.select(*[(F.col(f.name) if f.name in back.columns else F.lit(None))
                              .cast(f.dataType).alias(f.name) for f in df.schema.fields])
@@ -100,7 +101,7 @@ def external_monthly_table(pay: DataFrame, root: str, table: str) -> DataFrame:
     """
     spark = pay.sparkSession
     monthly = pay.withColumn("month", F.date_format("pay_time", "yyyy-MM"))
-    (monthly.write.mode("overwrite").partitionBy("month")
+    (monthly.write.mode("errorifexists").partitionBy("month")
      .option("timestampFormat", "yyyy-MM-dd HH:mm:ss.SSSSSS").csv(root))
     spark.sql(f"""
         CREATE TABLE {table} (user_id BIGINT, shop_id BIGINT, pay_time TIMESTAMP, month STRING)
@@ -235,7 +236,7 @@ def run_nested_profile(spark: SparkSession, base: str) -> DataFrame:
     profiles = customer_profiles(read_table(spark, base, "customer"), read_table(spark, base, "orders"),
                                  read_table(spark, base, "nation"))
     path = scratch_path(spark, "customer-profiles")
-    to_nested_text(profiles).write.mode("overwrite").text(path)
+    to_nested_text(profiles).write.mode("errorifexists").text(path)
     return profile_fields(from_nested_text(spark.read.text(path)))
 
 
@@ -266,7 +267,7 @@ def to_libsvm_lines(df: DataFrame, label: str, values: str) -> DataFrame:
 def libsvm_roundtrip(df: DataFrame, label: str, values: str, size: int, path: str) -> DataFrame:
     """Write sparse labelled text and read it back with Spark's LIBSVM reader."""
     spark = df.sparkSession
-    to_libsvm_lines(df, label, values).write.mode("overwrite").text(path)
+    to_libsvm_lines(df, label, values).write.mode("errorifexists").text(path)
     back = spark.read.format("libsvm").option("numFeatures", size).load(path)
     return back.select(F.col("label").cast("double").alias("label"),
                        vector_to_array("features").alias("features"))

@@ -13,6 +13,7 @@ results in plain SQL over tables of the same names; the tests compare both.
 from __future__ import annotations
 
 import datetime as dt
+import time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -63,13 +64,23 @@ def daily_revenue_report(spark: SparkSession, input_dir: str, output_dir: str,
     """Batch entry point: read payments and shops, write the report, return it.
 
     Shops are read with their fixed schema and blank score, comment count and
-    level default to 0.  The report replaces any earlier one at ``output_dir``.
+    level default to 0.  Each run writes a new ``version=<clock>`` folder under
+    ``output_dir`` that supersedes the earlier ones (see ``latest_report``);
+    earlier reports are left in place.
     """
     use_utc(spark)
     pay = read_table(spark, input_dir, "user_pay")
     shops = shops_with_defaults(read_table(spark, input_dir, "shop_info"))
-    top_daily_revenue(pay, shops, k).write.mode("overwrite").parquet(output_dir)
-    return spark.read.parquet(output_dir)
+    target = f"{output_dir.rstrip('/')}/version={time.time_ns():020d}"
+    top_daily_revenue(pay, shops, k).write.mode("errorifexists").parquet(target)
+    return spark.read.parquet(target)
+
+
+def latest_report(spark: SparkSession, output_dir: str) -> DataFrame:
+    """The newest report written by ``daily_revenue_report`` under ``output_dir``."""
+    reports = spark.read.parquet(output_dir)
+    newest = reports.agg(F.max("version")).scalar()
+    return reports.where(F.col("version") == newest).drop("version")
 
 
 def run_top_daily_revenue(spark: SparkSession, base: str) -> DataFrame:

@@ -8,7 +8,6 @@ private folder, so a cluster always uses the shared location it names.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -67,12 +66,13 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
-    """A fresh, unique location under the checkpoint root for one run's output."""
+    """A fresh, unique location under the checkpoint root for one run's output.
+
+    The folder is not created: the first write creates it, so writers can
+    refuse to write over anything that already exists.
+    """
     root = checkpoint_root(spark)
-    path = f"{root}/{name}-{uuid.uuid4().hex[:12]}"
-    if path.startswith("/"):
-        os.makedirs(path, exist_ok=True)
-    return path
+    return f"{root}/{name}-{uuid.uuid4().hex[:12]}"
 
 
 def local_path(path: str) -> str:

@@ -49,14 +49,14 @@ def side_outputs_writer(quarantine_path: str, arrivals_path: str):
     the latest arrival of the batch's valid records (replays included).
 
     Both need no state across batches: arrivals combine by ``max`` when read.
-    Outputs go under ``batch_id=<n>``, so a retried batch replaces its own.
+    Each delivery is a new attempt folder of its batch; readers take the newest.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
-            malformed_records(batch).write.mode("overwrite").parquet(f"{quarantine_path}/batch_id={batch_id}")
-            (decoded(batch).groupBy("shop_id").agg(F.max("timestamp").alias("last_arrival"))
-             .write.mode("overwrite").parquet(f"{arrivals_path}/batch_id={batch_id}"))
+            runner.write_batch(malformed_records(batch), quarantine_path, batch_id)
+            runner.write_batch(decoded(batch).groupBy("shop_id").agg(F.max("timestamp").alias("last_arrival")),
+                               arrivals_path, batch_id)
         finally:
             batch.unpersist()
     return handle
@@ -243,18 +243,18 @@ SELECT partition, "offset", shop_id, 'even' AS route FROM v WHERE shop_id % 2 =
 def fanout_writer(log_path: str, topic_path: str, history_path: str):
     """``foreachBatch`` delivering each trade to a text log, a topic and the history table.
 
-    Every sink is written under ``batch_id=<n>`` with overwrite, so a retried
-    batch replaces its own earlier delivery instead of repeating it.
+    Every sink gets a new attempt folder under ``batch_id=<n>``; readers take
+    each batch's newest attempt, so a retried batch is never delivered twice.
     """
     def deliver(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
             line = F.concat_ws(",", *[F.col(c).cast("string") for c in
                                       ("partition", "offset", "user_id", "shop_id", "pay_time")])
-            batch.select(line.alias("value")).write.mode("overwrite").text(f"{log_path}/batch_id={batch_id}")
-            encode_payment(batch).write.mode("overwrite").parquet(f"{topic_path}/batch_id={batch_id}")
-            (batch.select(history_key().alias("row_key"), "user_id", "shop_id", "pay_time", "partition", "offset")
-             .write.mode("overwrite").parquet(f"{history_path}/batch_id={batch_id}"))
+            runner.write_batch(batch.select(line.alias("value")), log_path, batch_id, "text")
+            runner.write_batch(encode_payment(batch), topic_path, batch_id)
+            runner.write_batch(batch.select(history_key().alias("row_key"), "user_id", "shop_id", "pay_time",
+                                            "partition", "offset"), history_path, batch_id)
         finally:
             batch.unpersist()
     return deliver

@@ -4,9 +4,11 @@ Sinks are idempotent, so a micro-batch that is retried after a failure does
 not deliver twice:
 
 * append-only results go to a file sink, which commits each batch once;
-* changing results (update mode) go through ``foreachBatch`` into
-  ``<path>/batch_id=<n>`` with overwrite, so a retried batch replaces its own
-  output; ``latest_rows`` keeps, per key, the row of the newest batch.
+* changing results (update mode) go through ``foreachBatch`` into a new
+  ``<path>/batch_id=<n>/attempt=<clock>`` folder; readers take each batch's
+  newest attempt, so a retried batch replaces its earlier delivery without
+  anything being deleted; ``latest_rows`` keeps, per key, the row of the
+  newest batch.
 
 A replayed, finite input leaves its last event-time windows open, because the
 watermark only moves when newer events arrive.  ``EndMarker`` appends one
@@ -19,6 +21,8 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import time
+import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -82,21 +86,45 @@ def start(df: DataFrame, checkpoint: str, *, path: str | None = None, fmt: str =
     return query
 
 
+def attempt_path(path: str, batch_id: int) -> str:
+    """A new folder for one attempt at delivering a batch.
+
+    Attempt names start with the clock in nanoseconds, so a retry sorts after
+    the attempt it replaces; nothing is ever deleted or overwritten.
+    """
+    return f"{path}/batch_id={batch_id}/attempt={time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+
+
+def write_batch(df: DataFrame, path: str, batch_id: int, fmt: str = "parquet") -> None:
+    df.write.mode("errorifexists").format(fmt).save(attempt_path(path, batch_id))
+
+
 def batch_writer(path: str, fmt: str = "parquet") -> Callable[[DataFrame, int], None]:
-    """``foreachBatch`` function writing each batch to its own, overwritable folder."""
+    """``foreachBatch`` function writing each batch to a fresh attempt folder."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").format(fmt).save(f"{path}/batch_id={batch_id}")
+        write_batch(batch, path, batch_id, fmt)
     return write
 
 
+def newest_attempts(rows: DataFrame) -> DataFrame:
+    """Keep, for every batch, only the rows of its newest attempt."""
+    newest = rows.groupBy("batch_id").agg(F.max("attempt").alias("__newest"))
+    return (rows.join(F.broadcast(newest), "batch_id")
+            .where(F.col("attempt") == F.col("__newest")).drop("attempt", "__newest"))
+
+
 def read_batches(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
-    """All rows written by ``batch_writer``, with their ``batch_id``."""
+    """All rows delivered by ``batch_writer`` (newest attempt of each batch), with ``batch_id``.
+
+    The per-batch table has one row per micro-batch, so broadcasting it is safe.
+    """
     try:
-        return spark.read.parquet(path)
+        rows = spark.read.parquet(path)
     except Exception:
         if schema is None:
             raise
         return spark.createDataFrame([], f"{schema}, batch_id int")
+    return newest_attempts(rows)
 
 
 def latest_rows(batches: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -149,7 +177,7 @@ class EndMarker:
         row = {f.name: None for f in self.schema.fields}
         row[self.time_col] = END_TIME
         (self.spark.createDataFrame([row], self.schema).withColumn(END_FLAG, F.lit(True))
-         .write.mode("overwrite").parquet(f"{self.path}/end"))
+         .write.mode("errorifexists").parquet(f"{self.path}/end-{uuid.uuid4().hex[:8]}"))
 
 
 def append_run_to_end(df: DataFrame, marker: EndMarker, name: str) -> DataFrame:

@@ -232,8 +232,8 @@ WHERE word <> '' GROUP BY word
 def batch_word_counter(out: str):
     """``foreachBatch`` counting the words of each micro-batch on its own."""
     def count(batch: DataFrame, batch_id: int) -> None:
-        (stream_words(batch).groupBy("word").agg(F.count(F.lit(1)).alias("occurrences"))
-         .write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}"))
+        runner.write_batch(stream_words(batch).groupBy("word").agg(F.count(F.lit(1)).alias("occurrences")),
+                           out, batch_id)
     return count
 
 
@@ -259,15 +259,16 @@ def click_deltas(records: DataFrame) -> DataFrame:
 def click_totals(records: DataFrame, name: str = "click-totals") -> DataFrame:
     """Per-user click counters kept by adding each micro-batch's deltas.
 
-    Each batch's per-user sums are written under its batch id (a retried batch
-    replaces its own deltas); the counter is the sum of all deltas.
+    Each batch's per-user sums are written as a new attempt of its batch id (a
+    retried batch supersedes its earlier deltas); the counter is the sum of the
+    newest deltas of every batch.
     """
     spark = records.sparkSession
     out = scratch_path(spark, f"{name}-deltas")
 
     def add(batch: DataFrame, batch_id: int) -> None:
-        (batch.groupBy("uid").agg(F.coalesce(F.sum("click_count"), F.lit(0.0)).alias("clicks"))
-         .write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}"))
+        runner.write_batch(batch.groupBy("uid").agg(F.coalesce(F.sum("click_count"), F.lit(0.0)).alias("clicks")),
+                           out, batch_id)
 
     runner.start(click_deltas(records), scratch_path(spark, f"{name}-checkpoint"), foreach_batch=add)
     deltas = runner.read_batches(spark, out, "uid string, clicks double")

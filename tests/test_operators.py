@@ -138,3 +138,29 @@ def test_read_delimited_and_season_files(spark):
         f.write("Player,PTS\nAl Smith*,10.5\nBo Lee,\n\n")
     got = sorted(tuple(r) for r in files.read_season_files(spark, seasons, "Player string, PTS double").collect())
     assert got == [("Al Smith", 10.5, 1970), ("Bo Lee", 0.0, 1970)]
+
+
+def test_retried_batch_supersedes_its_earlier_attempt(spark):
+    from marketlens.session import scratch_path
+    from marketlens.streaming import runner
+    out = scratch_path(spark, "retry-test")
+    first = spark.createDataFrame([(1, 10), (2, 20)], "k long, v long")
+    runner.write_batch(first, out, 0)
+    runner.write_batch(first.where("k = 1"), out, 1)
+    runner.write_batch(spark.createDataFrame([(1, 11)], "k long, v long"), out, 1)  # the retry
+    rows = sorted(tuple(r) for r in runner.read_batches(spark, out).select("k", "v", "batch_id").collect())
+    assert rows == [(1, 10, 0), (1, 11, 1), (2, 20, 0)]
+    latest = sorted(tuple(r) for r in runner.latest_rows(runner.read_batches(spark, out), ["k"]).collect())
+    assert latest == [(1, 11), (2, 20)]
+
+
+def test_report_runs_add_versions_without_deleting(spark, small):
+    import os
+    from marketlens.plans import trade
+    from marketlens.session import local_path, scratch_path
+    out = scratch_path(spark, "report-test")
+    first = trade.daily_revenue_report(spark, small, out).collect()
+    second = trade.daily_revenue_report(spark, small, out).collect()
+    assert sorted(first) == sorted(second)
+    assert len([d for d in os.listdir(local_path(out)) if d.startswith("version=")]) == 2
+    assert sorted(trade.latest_report(spark, out).collect()) == sorted(second)

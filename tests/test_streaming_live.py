@@ -47,7 +47,7 @@ def test_live_counts_survive_restart_over_many_batches(spark, base, duck):
             os.utime(target, (stamp, stamp))
         query = live.distinct_pair_counts(live.decoded(stream_table(spark, landing, "pay_topic", 1)), "shop_id")
         runner.start(query, ck, mode="update", foreach_batch=runner.batch_writer(out))
-    got = runner.latest_rows(spark.read.parquet(out), ["shop_id"])
+    got = runner.latest_rows(runner.read_batches(spark, out), ["shop_id"])
     want = live.TOPIC_DECODE + "SELECT shop_id, count(DISTINCT pay_time) AS trade_count FROM v GROUP BY shop_id"
     assert_matches_sql(got, duck, want)
 
