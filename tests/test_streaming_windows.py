@@ -87,3 +87,39 @@ def test_word_count_resumes_after_a_stop(spark, small, duck):
                           lambda s: state.stream_words(s).groupBy("word").agg(F.count(F.lit(1)).alias("occurrences")),
                           ["word"], duck, None, "doc_id")
     assert_matches_sql(result, duck_connection(small), state.STREAM_WORD_COUNT_SQL)
+
+
+def test_rolling_aggregates_follow_event_time_when_rows_arrive_late(spark, small):
+    """A slice of events arrives after later events (within the lateness bound);
+    running values must still follow (ts, event_id) order."""
+    import datetime as dt
+    import os
+
+    from pyspark.sql import functions as F
+
+    from marketlens.session import scratch_path
+    from marketlens.sources.tables import read_table
+    from marketlens.streaming import runner
+    from tests.compare import duck_connection
+    events = read_table(spark, small, "events")
+    middle = events.agg(F.percentile_approx(F.unix_seconds("ts"), 0.5)).collect()[0][0]
+    cut = dt.datetime.fromtimestamp(middle, dt.timezone.utc).replace(tzinfo=None)
+    late_from, late_to = cut, cut + dt.timedelta(minutes=10)
+    is_late = (F.col("ts") >= F.lit(late_from)) & (F.col("ts") < F.lit(late_to))
+    early = (F.col("ts") < F.lit(late_from)) | ((F.col("ts") >= F.lit(late_to))
+                                               & (F.col("ts") < F.lit(late_to + dt.timedelta(minutes=30))))
+    landing = scratch_path(spark, "late-landing")
+    raw = spark.read.parquet(f"{small}/events.parquet")
+    parts = [raw.where(early & ~is_late), raw.where(is_late),
+             raw.where(~early & ~is_late)]
+    for i, part in enumerate(parts):
+        folder = f"{landing}/events.parquet/p{i}"
+        part.coalesce(1).write.parquet(folder)
+        for f in os.listdir(folder):
+            stamp = 1_700_000_000 + 10 * i
+            os.utime(os.path.join(folder, f), (stamp, stamp))
+    stream = spark.readStream.schema(raw.schema).option("maxFilesPerTrigger", 1).parquet(
+        f"{landing}/events.parquet/*").withColumn("ts", F.col("ts").cast("timestamp"))
+    marker = runner.EndMarker(spark, stream.schema, "ts", "late-end")
+    out = runner.append_run_to_end(state.rolling_aggregates(marker.attach(stream)), marker, "late-rolling")
+    assert_matches_sql(out, duck_connection(small), state.ROLLING_AGG_SQL)
