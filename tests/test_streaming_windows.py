@@ -123,3 +123,31 @@ def test_rolling_aggregates_follow_event_time_when_rows_arrive_late(spark, small
     marker = runner.EndMarker(spark, stream.schema, "ts", "late-end")
     out = runner.append_run_to_end(state.rolling_aggregates(marker.attach(stream)), marker, "late-rolling")
     assert_matches_sql(out, duck_connection(small), state.ROLLING_AGG_SQL)
+
+
+def test_sessions_merge_when_a_late_view_bridges_them(spark, small):
+    import datetime as dt
+    import os
+
+    from pyspark.sql import functions as F
+
+    from marketlens.session import scratch_path
+    from marketlens.streaming import runner
+    from tests.compare import duck_connection
+    raw = spark.read.parquet(f"{small}/user_view.parquet")
+    middle = raw.agg(F.percentile_approx(F.unix_seconds("view_time"), 0.5)).collect()[0][0]
+    cut = dt.datetime.fromtimestamp(middle, dt.timezone.utc).replace(tzinfo=None)
+    late = (F.col("view_time") >= F.lit(cut)) & (F.col("view_time") < F.lit(cut + dt.timedelta(hours=6)))
+    landing = scratch_path(spark, "late-views")
+    # the six-hour slice arrives last, after a day of later views (within the 3-day lateness)
+    first = F.col("view_time") < F.lit(cut + dt.timedelta(days=1))
+    for i, part in enumerate([raw.where(first & ~late), raw.where(~first), raw.where(late)]):
+        folder = f"{landing}/user_view.parquet/p{i}"
+        part.coalesce(1).write.parquet(folder)
+        for f in os.listdir(folder):
+            os.utime(os.path.join(folder, f), (1_700_000_000 + 10 * i,) * 2)
+    stream = spark.readStream.schema(raw.schema).option("maxFilesPerTrigger", 1).parquet(
+        f"{landing}/user_view.parquet/*")
+    marker = runner.EndMarker(spark, stream.schema, "view_time", "late-views-end")
+    out = runner.append_run_to_end(windows.view_sessions(marker.attach(stream)), marker, "late-sessions")
+    assert_matches_sql(out, duck_connection(small), windows.SESSIONS_SQL)
