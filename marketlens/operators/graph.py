@@ -18,15 +18,29 @@ from marketlens.session import checkpoint_root
 CHECKPOINT_EVERY = 3
 
 
+def _parts(spark) -> int:
+    return 2 * spark.sparkContext.defaultParallelism
+
+
+def _aligned(state: DataFrame) -> DataFrame:
+    """Per-vertex state hashed on ``id`` like the edges on ``src``, so the next
+    round's join reads the edges where they are instead of shuffling them."""
+    return state.repartition(_parts(state.sparkSession), "id")
+
+
 def _cut(state: DataFrame, step: int) -> DataFrame:
     """Per-vertex state of a round: checkpointed every few rounds to cut lineage
     (and survive lost executors), otherwise kept in memory and on disk."""
+    state = _aligned(state)
     return state.checkpoint() if step % CHECKPOINT_EVERY == 0 else state.persist()
 
 
 def _prepare_edges(edges: DataFrame, cols: list[str]) -> DataFrame:
-    checkpoint_root(edges.sparkSession)
-    return edges.select(*cols).repartition("src").checkpoint()
+    """Edges hash-partitioned on ``src`` once, two partitions per core, and
+    checkpointed; every round joins the small per-vertex state against them."""
+    spark = edges.sparkSession
+    checkpoint_root(spark)
+    return edges.select(*cols).repartition(_parts(spark), "src").checkpoint()
 
 
 def build(edges: DataFrame, vertices: DataFrame | None = None, init: Column | None = None) -> DataFrame:
@@ -108,14 +122,15 @@ def shortest_paths(vertices: DataFrame, edges: DataFrame, source, cost: str = "c
     """
     spark = vertices.sparkSession
     e = _prepare_edges(edges, ["src", "dst", cost])
-    dist = spark.createDataFrame([(source, 0)], "id long, d long")
+    dist = _aligned(spark.createDataFrame([(source, 0)], "id long, d long"))
     frontier = dist
     for step in range(1, max_steps + 1):
         offers = (frontier.join(e, frontier["id"] == e["src"])
                   .groupBy(F.col("dst").alias("id")).agg(F.min(F.col("d") + F.col(cost)).alias("d")))
         improved = (offers.join(dist.withColumnRenamed("d", "old"), "id", "left")
                     .where(F.col("old").isNull() | (F.col("d") < F.col("old")))
-                    .select("id", "d")).persist()
+                    .select("id", "d"))
+        improved = _aligned(improved).persist()
         if improved.isEmpty():
             improved.unpersist()
             break
@@ -134,13 +149,14 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
     """
     both = edges.select("src", "dst").unionByName(reverse(edges.select("src", "dst"))).distinct()
     e = _prepare_edges(both, ["src", "dst"])
-    labels = vertices.select("id", F.col("id").alias("label")).checkpoint()
+    labels = _aligned(vertices.select("id", F.col("id").alias("label"))).checkpoint()
     changed = labels
     for step in range(1, max_rounds + 1):
         offers = (changed.join(e, changed["id"] == e["src"])
                   .groupBy(F.col("dst").alias("id")).agg(F.min("label").alias("label")))
         improved = (offers.join(labels.withColumnRenamed("label", "old"), "id")
-                    .where(F.col("label") < F.col("old")).select("id", "label")).persist()
+                    .where(F.col("label") < F.col("old")).select("id", "label"))
+        improved = _aligned(improved).persist()
         if improved.isEmpty():
             improved.unpersist()
             break
