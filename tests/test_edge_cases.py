@@ -55,3 +55,13 @@ def test_request_lines_with_blanks_are_bad(spark):
                                   "line string")
     row = logs.status_counts(lines).collect()[0]
     assert (row.successes, row.failures, row.bad) == (1, 1, 3)
+
+
+def test_shop_views_weekly_grain_starts_on_monday(spark):
+    # 2016-01-03 is a Sunday, 2016-01-04 a Monday
+    views = spark.createDataFrame(
+        [(1, 17, dt.datetime(2016, 1, 3, 12)), (2, 17, dt.datetime(2016, 1, 4, 9)), (3, 17, dt.datetime(2016, 1, 10, 9))],
+        "user_id long, shop_id long, view_time timestamp")
+    got = sorted((r.period_start, r.views) for r in trade.shop_views(
+        views, 17, dt.date(2016, 1, 1), dt.date(2016, 1, 31), grains=("week",)).collect())
+    assert got == [(dt.date(2015, 12, 28), 1), (dt.date(2016, 1, 4), 2)]
