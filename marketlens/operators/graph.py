@@ -1,10 +1,10 @@
 """Graphs as two tables — ``vertices(id, value)`` and ``edges(src, dst, …)`` — and
 iterative algorithms written as loops of joins and aggregations.
 
-Iterations keep lineage short with ``checkpoint()`` into the session's shared
-checkpoint folder, and stop as soon as a round changes nothing.  Edges are
-hash-partitioned on ``src`` once and checkpointed, so later rounds only
-shuffle the (much smaller) per-vertex state.
+Every round of an iteration writes what the next one needs as a table in the
+session's shared checkpoint folder and reads it back, so plans stay the size of
+one round however long the paths are, and a lost executor costs one round at
+most.  Iterations stop as soon as a round changes nothing.
 """
 
 from __future__ import annotations
@@ -12,35 +12,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketlens.session import checkpoint_root
+from marketlens.session import scratch_path
 
 
-CHECKPOINT_EVERY = 3
-
-
-def _parts(spark) -> int:
-    return 2 * spark.sparkContext.defaultParallelism
-
-
-def _aligned(state: DataFrame) -> DataFrame:
-    """Per-vertex state hashed on ``id`` like the edges on ``src``, so the next
-    round's join reads the edges where they are instead of shuffling them."""
-    return state.repartition(_parts(state.sparkSession), "id")
-
-
-def _cut(state: DataFrame, step: int) -> DataFrame:
-    """Per-vertex state of a round: checkpointed every few rounds to cut lineage
-    (and survive lost executors), otherwise kept in memory and on disk."""
-    state = _aligned(state)
-    return state.checkpoint() if step % CHECKPOINT_EVERY == 0 else state.persist()
-
-
-def _prepare_edges(edges: DataFrame, cols: list[str]) -> DataFrame:
-    """Edges hash-partitioned on ``src`` once, two partitions per core, and
-    checkpointed; every round joins the small per-vertex state against them."""
-    spark = edges.sparkSession
-    checkpoint_root(spark)
-    return edges.select(*cols).repartition(_parts(spark), "src").checkpoint()
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to the shared checkpoint folder and read back: its plan is a scan."""
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def build(edges: DataFrame, vertices: DataFrame | None = None, init: Column | None = None) -> DataFrame:
@@ -121,49 +100,54 @@ def shortest_paths(vertices: DataFrame, edges: DataFrame, source, cost: str = "c
     vertices improved in the previous round, and stops early when none were.
     """
     spark = vertices.sparkSession
-    e = _prepare_edges(edges, ["src", "dst", cost])
-    dist = _aligned(spark.createDataFrame([(source, 0)], "id long, d long"))
-    frontier = dist
-    for step in range(1, max_steps + 1):
-        offers = (frontier.join(e, frontier["id"] == e["src"])
-                  .groupBy(F.col("dst").alias("id")).agg(F.min(F.col("d") + F.col(cost)).alias("d")))
-        improved = (offers.join(dist.withColumnRenamed("d", "old"), "id", "left")
-                    .where(F.col("old").isNull() | (F.col("d") < F.col("old")))
-                    .select("id", "d"))
-        improved = _aligned(improved).persist()
-        if improved.isEmpty():
-            improved.unpersist()
+    e = stored(edges.groupBy("src", "dst").agg(F.min(cost).alias("cost")), "path-edges")
+    # step 0 holds the source; every later step holds the vertices that it improved
+    steps = stored(spark.range(1).select(F.lit(source).cast(vertices.schema["id"].dataType).alias("id"),
+                                         F.lit(0).cast(e.schema["cost"].dataType).alias("d")), "path-steps")
+    best = steps
+    for _ in range(max_steps):
+        offers = (steps.join(e, steps["id"] == e["src"])
+                  .groupBy(F.col("dst").alias("id")).agg(F.min(F.col("d") + F.col("cost")).alias("d")))
+        steps = stored(offers.join(best.withColumnRenamed("d", "old"), "id", "left")
+                       .where(F.col("old").isNull() | (F.col("d") < F.col("old"))).select("id", "d"), "path-steps")
+        if steps.isEmpty():
             break
-        dist = _cut(dist.join(improved.select("id"), "id", "left_anti").unionByName(improved), step)
-        frontier.unpersist()
-        frontier = improved
-    return vertices.select("id").join(dist, "id", "left").select("id", F.col("d").alias("distance"))
+        best = stored(best.unionByName(steps).groupBy("id").agg(F.min("d").alias("d")), "path-best")
+    return vertices.select("id").join(best, "id", "left").select("id", F.col("d").alias("distance"))
 
 
-def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
-    """Label every vertex with the smallest id reachable from it, ignoring direction.
+def component_labels(edges: DataFrame) -> DataFrame:
+    """``(id, component)`` for every end of an edge: the smallest id reachable, ignoring direction.
 
-    Label propagation: each round, a vertex whose label dropped sends it to its
-    neighbours; a vertex keeps the smallest label it has seen.  Runs until no
-    label changes.
+    Alternates two star operations until the links no longer change: each
+    vertex first hands its larger neighbours, then its smaller ones, to the
+    smallest vertex around it.  The links shrink to stars centred on the answer
+    in about log2(length of the longest path) rounds, so long chains are no
+    problem, and no vertex's neighbours are ever gathered into one row: a hub's
+    links pass through plain joins, which skew splitting can divide.
     """
-    both = edges.select("src", "dst").unionByName(reverse(edges.select("src", "dst"))).distinct()
-    e = _prepare_edges(both, ["src", "dst"])
-    labels = _aligned(vertices.select("id", F.col("id").alias("label"))).checkpoint()
-    changed = labels
-    for step in range(1, max_rounds + 1):
-        offers = (changed.join(e, changed["id"] == e["src"])
-                  .groupBy(F.col("dst").alias("id")).agg(F.min("label").alias("label")))
-        improved = (offers.join(labels.withColumnRenamed("label", "old"), "id")
-                    .where(F.col("label") < F.col("old")).select("id", "label"))
-        improved = _aligned(improved).persist()
-        if improved.isEmpty():
-            improved.unpersist()
-            break
-        labels = _cut(labels.join(improved.select("id"), "id", "left_anti").unionByName(improved), step)
-        changed.unpersist()
-        changed = improved
-    return labels.select("id", F.col("label").alias("component"))
+    links = stored(edges.where("src <> dst").select(F.greatest("src", "dst").alias("a"), F.least("src", "dst").alias("b"))
+                   .distinct(), "component-links")
+    before = None
+    while (now := links.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first()) != before:
+        before = now
+        both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        low = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("low"))
+        wide = stored(both.where("b > a").join(low, "a").select(F.col("b").alias("a"), F.col("low").alias("b"))
+                      .distinct(), "component-links")
+        low = wide.groupBy("a").agg(F.min("b").alias("low"))
+        links = stored(wide.join(low, "a").where("b <> low").select(F.col("b").alias("a"), F.col("low").alias("b"))
+                       .unionByName(low.select("a", F.col("low").alias("b"))).distinct(), "component-links")
+    return links.select(F.col("a").alias("id"), F.col("b").alias("component")).unionByName(
+        links.select(F.col("b").alias("id"), F.col("b").alias("component")).distinct())
+
+
+def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
+    """Label every vertex with the smallest id reachable from it, ignoring direction;
+    a vertex without links is its own component."""
+    labels = component_labels(edges.select("src", "dst"))
+    return vertices.select("id").join(labels, "id", "left").select(
+        "id", F.coalesce("component", "id").alias("component"))
 
 
 def update_edges(edges: DataFrame, values: DataFrame, on: list[str], column: str,

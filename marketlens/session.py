@@ -8,6 +8,7 @@ private folder, so a cluster always uses the shared location it names.
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -17,18 +18,18 @@ UTC = "UTC"
 
 
 def build_session(master: str = "local[*]", app: str = "marketlens",
-                  shuffle_partitions: int = 8, **conf: str) -> SparkSession:
+                  shuffle_partitions: int | None = None, **conf: str) -> SparkSession:
     """A session with the settings every job here assumes.
 
     AQE re-plans joins and coalesces shuffle partitions from runtime sizes, and
-    skew-join splitting handles hot keys such as one very popular shop.  When
+    skew-join splitting handles hot keys such as one very popular shop.  The
+    number of shuffle partitions is the cluster's own unless given.  When
     the deployment names no checkpoint folder, a private one is registered
     (local runs only).
     """
     builder = (
         SparkSession.builder.master(master).appName(app)
         .config("spark.sql.session.timeZone", UTC)
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
@@ -36,6 +37,8 @@ def build_session(master: str = "local[*]", app: str = "marketlens",
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
     )
+    if shuffle_partitions:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     for key, value in conf.items():
         builder = builder.config(key.replace("__", "."), value)
     spark = builder.getOrCreate()
@@ -53,12 +56,15 @@ def use_utc(spark: SparkSession) -> None:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session.
 
-    Read from ``spark.checkpoint.dir`` (or the context's checkpoint dir).  Only
-    when neither is set is a private folder created and registered with the
-    context, which is appropriate for local runs alone.
+    Read from ``spark.checkpoint.dir`` (or the context's checkpoint dir).  When
+    neither is set, a local run gets a private folder; on a cluster that is an
+    error, since executors could not read each other's files there.
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
+        master = spark.sparkContext.master
+        if not re.match(r"local($|\[)", master):
+            raise ValueError(f"set spark.checkpoint.dir to a folder that all executors of {master} share")
         root = tempfile.mkdtemp(prefix="marketlens-ckpt-")
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(root)

@@ -35,3 +35,11 @@ def test_small_graph_fixture(spark):
     assert nb == {1: 5, 2: 1, 3: 3, 4: 3, 5: 7}
     comp = {r.id: r.component for r in g.connected_components(vertices, edges).collect()}
     assert set(comp.values()) == {1}
+
+
+def test_long_chain(spark):
+    edges = spark.range(1, 50).selectExpr("id as src", "id + 1 as dst", "2L as cost")
+    vertices = spark.range(1, 51)
+    assert {r.component for r in g.connected_components(vertices, edges).collect()} == {1}
+    dist = {r.id: r.distance for r in g.shortest_paths(vertices, edges, 1).collect()}
+    assert dist == {i: 2 * (i - 1) if i <= 11 else None for i in range(1, 51)}
