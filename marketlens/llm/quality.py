@@ -136,15 +136,9 @@ def _sample(docs: DataFrame, labels: DataFrame) -> DataFrame:
             .mapInArrow(extract, "doc_id long, good int, buckets binary, shares binary"))
 
 
-def train(docs: DataFrame, labels: DataFrame) -> Model:
-    """Learn from ``labels`` (``doc_id``, ``quality`` 0 or 1), at most 4,000 of its documents.
-
-    Documents with several labels count by their majority, null labels are left out.
-    Without labels of both kinds there is nothing to tell apart: every text then gets
-    the share of good labels, or 1 if there are none.
-    """
-    rows = sorted(_sample(docs, labels).collect(), key=lambda r: (r["doc_id"], r["buckets"]))
-    good = np.array([r["good"] for r in rows], float)
+def fit(samples: list[tuple[np.ndarray, np.ndarray, int]]) -> Model:
+    """Stochastic gradient descent over ``(buckets, shares, label)`` of every sample."""
+    good = np.array([label for *_, label in samples], float)
     share = float(np.clip((good.sum() + 0.01) / (len(good) + 0.01), 0.001, 0.999))
     bias = float(np.log(share / (1 - share)))
     if len(set(good)) < 2:
@@ -152,7 +146,6 @@ def train(docs: DataFrame, labels: DataFrame) -> Model:
     random = np.random.default_rng(0)
     vectors = random.uniform(-1, 1, (BUCKETS, DIMENSIONS)).astype(np.float32) / DIMENSIONS
     output, offset = np.zeros((DIMENSIONS, 2), np.float32), np.array([-bias / 2, bias / 2], np.float32)
-    samples = [(np.frombuffer(r["buckets"], "<u4"), np.frombuffer(r["shares"], "<f4"), int(r["good"])) for r in rows]
     for epoch in range(EPOCHS):
         for step, i in enumerate(random.permutation(len(samples))):
             buckets, shares, label = samples[i]
@@ -170,6 +163,23 @@ def train(docs: DataFrame, labels: DataFrame) -> Model:
     return Model(vectors @ (output[:, 1] - output[:, 0]), float(offset[1] - offset[0]))
 
 
+def train(docs: DataFrame, labels: DataFrame) -> Model:
+    """Learn from ``labels`` (``doc_id``, ``quality`` 0 or 1), at most 4,000 of its documents.
+
+    One task fits the model to that bounded sample, so only the model reaches the
+    driver.  Documents with several labels count by their majority, null labels are
+    left out.  Without labels of both kinds there is nothing to tell apart: every text
+    then gets the share of good labels, or 1 if there are none.
+    """
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = sorted(r for batch in batches for r in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "buckets", "shares", "good"))))
+        model = fit([(np.frombuffer(b, "<u4"), np.frombuffer(s, "<f4"), good) for _, b, s, good in rows])
+        yield pa.record_batch({"weights": pa.array([model.weights.astype("<f4").tobytes()]), "bias": pa.array([model.bias])})
+
+    learned = _sample(docs, labels).repartition(1).mapInArrow(learn, "weights binary, bias double").first()
+    return Model(np.frombuffer(learned["weights"], "<f4"), learned["bias"]) if learned else fit([])
+
+
 def held_out(doc_id: Column) -> Column:
     """A quarter of all ids, kept away from training so that accuracy can be measured."""
     return F.coalesce(F.pmod(F.crc32(doc_id.cast("string").cast("binary")), F.lit(4)) == 2, F.lit(False))
