@@ -28,7 +28,7 @@ CAP = 3
 #: Relative error of a source's words at which its tilt is settled.
 CLOSE = 1e-5
 #: Documents that are rounded together.
-ROUNDED_TOGETHER = 20_000
+ROUNDED_TOGETHER = 2_000
 
 
 def words(text: Column) -> Column:
