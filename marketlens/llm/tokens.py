@@ -15,8 +15,8 @@ import re
 import numpy as np
 from tokenizers import Tokenizer
 
-#: Units whose ids a worker remembers; when full, it starts over, which only costs time.
-REMEMBERED = 400_000
+#: Units whose ids a worker remembers (about 250 MB); when full, it starts over, which only costs time.
+REMEMBERED = 1_200_000
 
 _NUL = "\0"
 #: White space that does not stand alone between two words, or characters that split differently by library.
