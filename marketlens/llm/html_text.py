@@ -34,6 +34,12 @@ LABELLED = """
 300 0 5 0 12 0 1 0 1
 14 0 90 0 0 0 1 0 1
 12 .5 40 0 6 1 1 0 1
+3 0 1 1 40 0 1 0 1
+6 0 2 1 120 0 1 0 1
+10 0 3 1 5 0 1 0 1
+2 1 1 1 30 0 1 0 1
+50 .8 2 1 2 1 1 0 1
+4 0 5 1 2 1 1 0 1
 1 1 0 0 1 1 0 1 0
 1 1 1 1 1 1 0 1 0
 2 1 1 1 8 0 0 1 0

@@ -25,7 +25,8 @@ from marketlens.sources.tables import read_table
 DEGREE, IN_VIEW = 24, 64
 #: Nearest pivots whose lists a vector starts in, and vectors that are compared at once.
 START_LISTS, MOST_PIVOTS, MET_AT_ONCE = 10, 4096, 3000
-#: The graph is done when a round changes less than this share of its links.
+#: The graph is done when a round changes less than this share of its links; a search,
+#: when a round brings less than a quarter of it into view.
 SETTLED = 0.02
 
 
@@ -131,7 +132,7 @@ def search(graph: DataFrame, nodes: DataFrame, queries: DataFrame, in_view: int
 
     view = stored(asked.select("query").join(graph, F.col("query") == F.col("id")).select("query", "other", "score"), "view")
     frontier = view
-    while not frontier.isEmpty():
+    while frontier.count() > SETTLED / 4 * view.count():
         reached = (frontier.select("query", F.col("other").alias("place")).join(links, "place").select("query", "id").distinct()
                    .where("query <> id").join(view.withColumnRenamed("other", "id"), ["query", "id"], "left_anti"))
         scored = (reached.join(nodes.select("id", "code"), "id").join(asked, "query")

@@ -28,8 +28,8 @@ SAMPLE = 4000
 DIMENSIONS, EPOCHS, RATE = 8, 8, 0.5
 #: Scores from here on count as good.
 GOOD = 0.7
-#: Bytes of text hashed at once.
-BLOCK = 1 << 19
+#: Bytes of text hashed at once, and what follows each text there: nothing spans two texts.
+BLOCK, END = 1 << 19, b"\0" * max(NGRAMS)
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
@@ -39,7 +39,7 @@ _POWERS: list[np.ndarray] = []
 def _powers() -> list[np.ndarray]:
     if not _POWERS:
         for base in (_BASE, _INVERSE):
-            steps = np.full(BLOCK + 2, base, np.uint64)
+            steps = np.full(BLOCK + 2 * len(END), base, np.uint64)
             steps[0] = 1
             _POWERS.append(np.cumprod(steps))
     return _POWERS
@@ -52,19 +52,20 @@ def _buckets(hashes: np.ndarray) -> np.ndarray:
 def features(block: bytes) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Buckets of all words, then of all n-grams of each length, with the byte where each starts.
 
-    Hashes are differences of one running polynomial sum, so no word is cut out.
+    Hashes are differences of one running polynomial sum, so no word is cut out.  Every
+    text in the block is followed by ``END``, where no feature starts.
     """
     data = np.frombuffer(block, np.uint8)
     powers, inverses = _powers()
     sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum((data.astype(np.uint64) + np.uint64(1)) * powers[:len(data)])])
-    blank = np.concatenate([[True], (data == 32) | ((data >= 9) & (data <= 13)), [True]])
+    blank = np.concatenate([[True], (data == 0) | (data == 32) | ((data >= 9) & (data <= 13)), [True]])
     edges = np.flatnonzero(blank[1:] != blank[:-1])
     starts, ends = edges[::2], edges[1::2]
     yield _buckets((sums[ends] - sums[starts]) * inverses[starts] + np.uint64(1)), starts
     for n in NGRAMS:
         if len(data) >= n:
-            at = len(data) - n + 1
-            yield _buckets((sums[n:] - sums[:at]) * inverses[:at] + np.uint64(n)), np.arange(at)
+            at = np.flatnonzero(data[:len(data) - n + 1])
+            yield _buckets((sums[at + n] - sums[at]) * inverses[at] + np.uint64(n)), at
 
 
 def _parts(text: str | None) -> Iterator[bytes]:
@@ -93,8 +94,8 @@ class Model:
 
         def add() -> None:
             owners = np.array([i for i, _ in waiting])
-            ends = np.cumsum([len(part) + 1 for _, part in waiting])
-            for buckets, starts in features(b"\0".join(part for _, part in waiting)):
+            ends = np.cumsum([len(part) + len(END) for _, part in waiting])
+            for buckets, starts in features(b"".join(part + END for _, part in waiting)):
                 owner = owners[np.searchsorted(ends, starts, side="right")] if len(owners) > 1 else np.full(len(starts), owners[0])
                 totals[:] += np.bincount(owner, self.weights[buckets], len(texts))
                 counts[:] += np.bincount(owner, minlength=len(texts))
@@ -102,11 +103,11 @@ class Model:
 
         for i, text in enumerate(texts):
             for part in _parts(text):
-                if waiting and size + len(part) + 1 > BLOCK:
+                if waiting and size + len(part) + len(END) > BLOCK:
                     add()
                     size = 0
                 waiting.append((i, part))
-                size += len(part) + 1
+                size += len(part) + len(END)
         if waiting:
             add()
         return 1 / (1 + np.exp(-(self.bias + totals / np.maximum(counts, 1))))
@@ -123,7 +124,7 @@ def _sample(docs: DataFrame, labels: DataFrame) -> DataFrame:
             for text in batch.column("text"):
                 counts = np.zeros(0, np.int64)
                 for part in _parts(text.as_py()):
-                    for buckets, _ in features(part):
+                    for buckets, _ in features(part + END):
                         more = np.bincount(buckets.astype(np.int64), minlength=BUCKETS)
                         counts = more if not len(counts) else counts + more
                 used = np.flatnonzero(counts)
