@@ -14,6 +14,7 @@ import datetime as dt
 import time
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -219,9 +220,12 @@ class CounterStore:
         self.replace = replace
 
     def _versions(self) -> DataFrame | None:
+        """The log of applied batches; none if the store is new.  Any other failure is an error."""
         try:
             return self.spark.read.parquet(f"{self.path}/applied")
-        except Exception:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return None
 
     def latest_version(self) -> int | None:
@@ -237,18 +241,16 @@ class CounterStore:
         newest = rows.agg(F.max("attempt")).scalar()
         return rows.where(F.col("attempt") == newest).drop("attempt")
 
-    def applied_batches(self) -> set[str]:
+    def was_applied(self, batch_id: str) -> bool:
         applied = self._versions()
-        if applied is None:
-            return set()
-        return {r.batch_id for r in applied.select("batch_id").distinct().collect()}
+        return applied is not None and not applied.where(F.col("batch_id") == batch_id).isEmpty()
 
     def _merge(self, stored: DataFrame, batch: DataFrame) -> DataFrame:
         return replace_counts(stored, batch) if self.replace else merge_counts(stored, batch)
 
     def apply(self, batch_id: str, deltas: DataFrame) -> DataFrame:
         latest = self.latest_version()
-        if latest is not None and batch_id in self.applied_batches():
+        if latest is not None and self.was_applied(batch_id):
             return self.snapshot(latest)
         if latest is None:
             merged, version = deltas, 0

@@ -16,7 +16,7 @@ REQUEST_LINE = r"(?s)^([0-9]+),([0-9]+),(.+)$"
 
 # combined web-server format, matched from the start of the line
 ACCESS_LINE = (
-    r'^([0-9.]+) (\S+) (\S+) \[([^\]]*)\] "([^"]*)" ([0-9]{3}) ([0-9]+|-) '
+    r'^([0-9.]+) (\S+) (\S+) \[([0-9]{2}/[A-Za-z]{3}/[0-9]{4}(?::[0-9]{2}){3} [+-][0-9]{4})\] "([^"]*)" ([0-9]{3}) ([0-9]+|-) '
     r'"([^"]*)" "([^"]*)"'
 )
 
@@ -27,12 +27,15 @@ LATENCY_BUCKETS = (
 
 
 def parse_requests(lines: DataFrame, col: str = "line") -> DataFrame:
-    """``good``, ``status`` and ``ms`` for each request-log line."""
+    """``good``, ``status`` and ``ms`` for each request-log line.
+
+    A status too long for a number is null, a time too long for one the largest number.
+    """
     good = F.col(col).rlike(REQUEST_LINE)
     return lines.select(
         good.alias("good"),
         F.when(good, F.regexp_extract(col, REQUEST_LINE, 1).try_cast("int")).alias("status"),
-        F.when(good, F.regexp_extract(col, REQUEST_LINE, 2).try_cast("long")).alias("ms"),
+        F.when(good, F.coalesce(F.regexp_extract(col, REQUEST_LINE, 2).try_cast("long"), F.lit(2**63 - 1))).alias("ms"),
         F.when(good, F.regexp_extract(col, REQUEST_LINE, 3)).alias("url"),
     )
 
@@ -42,7 +45,7 @@ def status_counts(lines: DataFrame) -> DataFrame:
     p = parse_requests(lines)
     return p.agg(
         F.count_if(F.col("good") & (F.col("status") == 200)).alias("successes"),
-        F.count_if(F.col("good") & (F.col("status") != 200)).alias("failures"),
+        F.count_if(F.col("good") & ~F.col("status").eqNullSafe(200)).alias("failures"),
         F.count_if(~F.col("good")).alias("bad"),
     )
 
@@ -117,7 +120,7 @@ GROUP BY b.bucket, b.lo
 
 ACCESS_ROLLUP_SQL = r"""
 WITH p AS (
-  SELECT regexp_matches(line, '^([0-9.]+) (\S+) (\S+) \[([^\]]*)\] "([^"]*)" ([0-9]{3}) ([0-9]+|-) "([^"]*)" "([^"]*)"') AS ok,
+  SELECT regexp_matches(line, '^([0-9.]+) (\S+) (\S+) \[([0-9]{2}/[A-Za-z]{3}/[0-9]{4}(?::[0-9]{2}){3} [+-][0-9]{4})\] "([^"]*)" ([0-9]{3}) ([0-9]+|-) "([^"]*)" "([^"]*)"') AS ok,
          line FROM access_log),
 q AS (
   SELECT CASE WHEN ok THEN regexp_extract(line, '^([0-9.]+) ', 1) END AS ip,

@@ -200,3 +200,26 @@ t2 AS (SELECT movie_id, CASE WHEN strpos(substr(t, 6), '_') > 0
 t3 AS (SELECT movie_id, CASE WHEN length(t) > 20 THEN substr(t, 1, 20) || '...' ELSE t END AS t FROM t2)
 SELECT movie_id, upper(substr(t, 1, 1)) || substr(t, 2) AS clean_title FROM t3
 """
+
+
+def genre_means(ratings: DataFrame, movies: DataFrame) -> DataFrame:
+    """Mean rating and number of ratings per genre; a rating counts once for each genre of its film.
+
+    Ratings are summed per film first, so the genre lists meet one row per film.
+    """
+    names = F.array_distinct(F.transform(F.split("genres", r"\|"), lambda g: F.btrim(g)))
+    per_film = ratings.groupBy("movie_id").agg(F.sum(F.col("rating").cast("double")).alias("total"), F.count("rating").alias("rated"),
+                                               F.count("*").alias("ratings"))
+    return (per_film.join(movies.select("movie_id", F.explode(names).alias("genre")), "movie_id").where("genre <> ''")
+            .groupBy("genre").agg(F.sum("ratings").alias("ratings"), (F.sum("total") / F.sum("rated")).alias("mean_rating")))
+
+
+def run_genre_means(spark: SparkSession, base: str) -> DataFrame:
+    return genre_means(read_table(spark, base, "ratings"), read_table(spark, base, "movies"))
+
+
+GENRE_MEANS_SQL = """
+WITH g AS (SELECT DISTINCT movie_id, trim(unnest(string_split(genres, '|'))) AS genre FROM movies)
+SELECT genre, count(*) AS ratings, avg(CAST(rating AS DOUBLE)) AS mean_rating
+FROM ratings JOIN g USING (movie_id) WHERE genre <> '' GROUP BY genre
+"""

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from marketlens.functions.text import java_string_hash, utf16_length, words
 from marketlens.operators.relational import spread_for_cpu, top_k
+from marketlens.session import scratch_path
 from marketlens.sources.tables import read_table
 
 # stop words removed before keyword ranking
@@ -68,6 +69,17 @@ def word_postings(docs: DataFrame) -> DataFrame:
             .groupBy("word", "doc_id").agg(F.count(F.lit(1)).alias("occurrences")))
 
 
+def store_postings(docs: DataFrame, path: str) -> DataFrame:
+    """Write the long-form postings sorted by word and read them back.
+
+    Files and their row groups then cover narrow ranges of words, so a filter on one
+    word reads only its own part; a very common word spreads over several files.
+    """
+    (word_postings(docs).repartitionByRange("word", "doc_id").sortWithinPartitions("word", "doc_id")
+     .write.mode("errorifexists").parquet(path))
+    return docs.sparkSession.read.parquet(path)
+
+
 def inverted_index(docs: DataFrame) -> DataFrame:
     """For each word, its document count and postings sorted by document id."""
     return (
@@ -82,7 +94,7 @@ def split_lateral(turns: DataFrame, sep: str = " ") -> DataFrame:
 
     Trailing empty pieces are dropped, inner ones are kept.
     """
-    stripped = F.regexp_replace(F.col("text"), f"(?:{sep})+$", "")
+    stripped = F.regexp_replace(F.col("text"), f"(?:{sep})+\\z", "")
     exploded = (turns.withColumn("__s", stripped)
                 .where(F.col("__s").isNotNull() & (F.col("__s") != ""))
                 .select("conv_id", "turn", F.explode(F.split("__s", sep, -1)).alias("piece")))
@@ -90,6 +102,11 @@ def split_lateral(turns: DataFrame, sep: str = " ") -> DataFrame:
                            java_string_hash(F.col("piece")).alias("hash"))
 
 
+def run_postings(spark: SparkSession, base: str) -> DataFrame:
+    """Inverted index in long form: how often each word occurs in each document."""
+    return store_postings(spread_for_cpu(read_table(spark, base, "documents")), scratch_path(spark, "postings"))
+
+
 def run_word_count(spark: SparkSession, base: str) -> DataFrame:
     return word_count(spread_for_cpu(read_table(spark, base, "documents")))
 
@@ -146,3 +163,10 @@ SELECT word, count(*) AS doc_count,
        list({'doc_id': doc_id, 'occurrences': occurrences} ORDER BY doc_id) AS postings
 FROM p GROUP BY word
 """
+
+
+POSTINGS_SQL = r"""
+SELECT word, doc_id, count(*) AS occurrences
+FROM (SELECT doc_id, unnest(regexp_extract_all(lower(text), '[\p{L}\p{N}_]+')) AS word FROM documents)
+GROUP BY ALL
+"""

@@ -199,6 +199,8 @@ def cohort_retention(views: DataFrame, shop_ids: list[int], start: dt.date,
     """
     spark = views.sparkSession
     span = (end - start).days + 1
+    if span > 64:
+        raise ValueError(f"a cohort window has at most 64 days, not {span}")
     start_lit = F.lit(start).cast("date")
     first_ts = F.lit(dt.datetime.combine(start, dt.time())).cast("timestamp")
     after_ts = F.lit(dt.datetime.combine(end + dt.timedelta(days=1), dt.time())).cast("timestamp")
@@ -343,6 +345,8 @@ def streak_retention(views: DataFrame, pay: DataFrame, shops: DataFrame,
     (cohort day, user) becomes a bit mask of offsets; streaks are read off the
     mask, so no per-user pairs are formed.
     """
+    if days > 62:
+        raise ValueError(f"a streak has at most 62 days, not {days}")
     first = F.lit(first_day).cast("date")
     last = F.lit(last_day).cast("date")
     top = (
@@ -494,6 +498,22 @@ def run_shop_views(spark: SparkSession, base: str) -> DataFrame:
                       dt.date(2016, 1, 1), dt.date(2016, 6, 30))
 
 
+def weekly_views(views: DataFrame) -> DataFrame:
+    """Views of every shop per week; ``week_start`` is the Monday of the views' UTC dates."""
+    week = F.to_date(F.date_trunc("week", "view_time")).alias("week_start")
+    return views.groupBy("shop_id", week).agg(F.count("*").alias("views"))
+
+
+def run_weekly_views(spark: SparkSession, base: str) -> DataFrame:
+    use_utc(spark)
+    return weekly_views(read_table(spark, base, "user_view"))
+
+
+WEEKLY_VIEWS_SQL = """
+SELECT shop_id, CAST(date_trunc('week', view_time) AS DATE) AS week_start, count(*) AS views
+FROM user_view GROUP BY ALL
+"""
+
 SHOP_VIEWS_SQL = """
 WITH v AS (
   SELECT CAST(timezone('UTC', view_time) AS DATE) AS d FROM user_view

@@ -25,6 +25,7 @@ import time
 import uuid
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -109,19 +110,20 @@ def batch_writer(path: str, fmt: str = "parquet") -> Callable[[DataFrame, int],
 def newest_attempts(rows: DataFrame) -> DataFrame:
     """Keep, for every batch, only the rows of its newest attempt."""
     newest = rows.groupBy("batch_id").agg(F.max("attempt").alias("__newest"))
-    return (rows.join(F.broadcast(newest), "batch_id")
+    return (rows.join(newest, "batch_id")
             .where(F.col("attempt") == F.col("__newest")).drop("attempt", "__newest"))
 
 
 def read_batches(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
     """All rows delivered by ``batch_writer`` (newest attempt of each batch), with ``batch_id``.
 
-    The per-batch table has one row per micro-batch, so broadcasting it is safe.
+    With ``schema``, a stream that never delivered a batch reads as an empty table; any
+    other failure to read is an error.
     """
     try:
         rows = spark.read.parquet(path)
-    except Exception:
-        if schema is None:
+    except AnalysisException as error:
+        if schema is None or error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
             raise
         return spark.createDataFrame([], f"{schema}, batch_id int")
     return newest_attempts(rows)
