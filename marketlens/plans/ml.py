@@ -229,18 +229,25 @@ def run_polynomial_regression(spark: SparkSession, base: str) -> DataFrame:
 # ---------------------------------------------------------------- classification
 
 def _embedding_points(emb: DataFrame) -> DataFrame:
-    return emb.where(F.col("embedding").isNotNull()).select(
-        "vec_id", "label", array_to_vector(F.transform("embedding", lambda x: x.cast("double"))).alias("features"))
+    # Spark may build the vector before it drops the row, so there has to be an array
+    values = F.coalesce(F.col("embedding").cast("array<double>"), F.array().cast("array<double>"))
+    return emb.where(F.col("embedding").isNotNull()).select("vec_id", "label", array_to_vector(values).alias("features"))
 
 
 def label_zero_classifier(emb: DataFrame) -> DataFrame:
-    """Logistic regression without intercept: label 0 against the rest."""
-    points = _embedding_points(emb).withColumn("target", F.when(F.col("label") == 0, 1.0).otherwise(0.0))
+    """Logistic regression without intercept: label 0 against the rest.
+
+    Fitted to the rows with a label and a vector; rows without a label are scored too,
+    rows without a vector have a null probability and prediction.
+    """
+    points = _embedding_points(emb)
+    fitted = points.where(F.col("label").isNotNull()).withColumn("target", (F.col("label") == 0).cast("double"))
     model = LogisticRegression(featuresCol="features", labelCol="target", fitIntercept=False,
-                               maxIter=100).fit(points)
-    scored = model.transform(points)
+                               maxIter=100).fit(fitted)
     p1 = vector_to_array("probability")[1]
-    return scored.select("vec_id", p1.alias("probability"), (p1 > 0.5).cast("int").alias("prediction"))
+    scored = model.transform(points).select("vec_id", p1.alias("probability"))
+    without = emb.where(F.col("embedding").isNull()).select("vec_id", F.lit(None).cast("double").alias("probability"))
+    return scored.unionByName(without).withColumn("prediction", (F.col("probability") > 0.5).cast("int"))
 
 
 def run_logistic_regression(spark: SparkSession, base: str) -> DataFrame:
@@ -272,7 +279,8 @@ def run_text_classifier(spark: SparkSession, base: str) -> DataFrame:
 def kmeans_summary(emb: DataFrame, k: int = 2, seed: int = 1) -> DataFrame:
     """k-means centres, sizes and total squared error.
 
-    Centres are the means of the points assigned to them by the final model;
+    Every row with a vector is a point, repeats included.  Centres are the means
+    of the points assigned to them by the final model;
     the cost is recomputed against those centres (k rows, broadcast).
     """
     points = _embedding_points(emb)

@@ -265,21 +265,27 @@ def to_libsvm_lines(df: DataFrame, label: str, values: str) -> DataFrame:
 
 
 def libsvm_roundtrip(df: DataFrame, label: str, values: str, size: int, path: str) -> DataFrame:
-    """Write sparse labelled text and read it back with Spark's LIBSVM reader."""
+    """Write sparse labelled text and read it back with Spark's LIBSVM reader.
+
+    The text has no way to write a null label, a null vector or component, or a vector of
+    another length than ``size``; such rows are kept in a table beside it and come back from there.
+    """
     spark = df.sparkSession
-    to_libsvm_lines(df, label, values).write.mode("errorifexists").text(path)
-    back = spark.read.format("libsvm").option("numFeatures", size).load(path)
-    return back.select(F.col("label").cast("double").alias("label"),
-                       vector_to_array("features").alias("features"))
+    rows = df.select(F.col(label).cast("double").alias("label"), F.col(values).cast("array<double>").alias("features"))
+    fits = F.coalesce(F.col("label").isNotNull() & (F.size("features") == size)
+                      & ~F.exists("features", lambda x: x.isNull()), F.lit(False))
+    to_libsvm_lines(rows.where(fits), "label", "features").write.mode("errorifexists").text(f"{path}/lines")
+    rows.where(~fits).write.mode("errorifexists").parquet(f"{path}/others")
+    back = spark.read.format("libsvm").option("numFeatures", size).load(f"{path}/lines")
+    return back.select("label", vector_to_array("features").alias("features")).unionByName(
+        spark.read.schema(rows.schema).parquet(f"{path}/others"))
 
 
 def run_libsvm_roundtrip(spark: SparkSession, base: str) -> DataFrame:
-    emb = read_table(spark, base, "embeddings").where(
-        F.col("label").isNotNull() & F.col("embedding").isNotNull())
-    return libsvm_roundtrip(emb, "label", "embedding", 64, scratch_path(spark, "embeddings-libsvm"))
+    return libsvm_roundtrip(read_table(spark, base, "embeddings"), "label", "embedding", 64,
+                            scratch_path(spark, "embeddings-libsvm"))
 
 
 LIBSVM_ROUNDTRIP_SQL = """
-SELECT CAST(label AS DOUBLE) AS label, CAST(embedding AS DOUBLE[]) AS features
-FROM embeddings WHERE label IS NOT NULL AND embedding IS NOT NULL
+SELECT CAST(label AS DOUBLE) AS label, CAST(embedding AS DOUBLE[]) AS features FROM embeddings
 """

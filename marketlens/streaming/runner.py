@@ -9,18 +9,10 @@ not deliver twice:
   newest attempt, so a retried batch replaces its earlier delivery without
   anything being deleted; ``latest_rows`` keeps, per key, the row of the
   newest batch.
-
-A replayed, finite input leaves its last event-time windows open, because the
-watermark only moves when newer events arrive.  ``EndMarker`` appends one
-far-future event to a side folder after the data has been processed, which
-moves the watermark past everything and lets the query emit its final
-windows; the marker's own output is filtered away.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-import os
 import time
 import uuid
 from collections.abc import Callable, Sequence
@@ -32,19 +24,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from marketlens.session import scratch_path
 
-# far enough to close every window, near enough for nanosecond pandas timestamps
-END_TIME = dt.datetime(2200, 1, 1)
-END_FLAG = "__end_of_input"
-
 # state store for large keyed state: off-heap, with incremental checkpoints
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def _is_new_checkpoint(checkpoint: str) -> bool:
-    local = checkpoint[5:] if checkpoint.startswith("file:") else checkpoint
-    return local.startswith("/") and not os.path.exists(os.path.join(local, "offsets"))
-
-
 def start(df: DataFrame, checkpoint: str, *, path: str | None = None, fmt: str = "parquet",
           mode: str = "append", foreach_batch: Callable | None = None,
           name: str | None = None, trigger: dict | None = None,
@@ -71,9 +54,8 @@ def start(df: DataFrame, checkpoint: str, *, path: str | None = None, fmt: str =
     settings = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
                 "spark.sql.streaming.stateStore.providerClass": ROCKSDB}
     previous = {k: spark.conf.get(k, None) for k in settings}
-    if _is_new_checkpoint(checkpoint):
-        for k, v in settings.items():
-            spark.conf.set(k, v)
+    for k, v in settings.items():  # an existing checkpoint keeps the settings it was made with
+        spark.conf.set(k, v)
     try:
         query = writer.start()
     finally:
@@ -157,43 +139,14 @@ def append_run(df: DataFrame, name: str, checkpoint: str | None = None,
     return spark.read.schema(df.schema).parquet(out)
 
 
-class EndMarker:
-    """A side stream that carries one end-of-input event after the real input."""
-
-    def __init__(self, spark: SparkSession, schema, time_col: str, name: str = "end-marker"):
-        self.spark = spark
-        self.schema = schema
-        self.time_col = time_col
-        self.path = scratch_path(spark, name)
-        spark.createDataFrame([], schema).withColumn(END_FLAG, F.lit(True)).write.mode(
-            "overwrite").parquet(f"{self.path}/empty")
-
-    def attach(self, stream: DataFrame) -> DataFrame:
-        """The stream plus the marker folder; real rows carry ``END_FLAG`` false."""
-        marker_schema = stream.schema.add(END_FLAG, "boolean")
-        markers = self.spark.readStream.schema(marker_schema).parquet(f"{self.path}/*")
-        return stream.withColumn(END_FLAG, F.lit(False)).unionByName(markers)
-
-    def emit(self) -> None:
-        """Write the far-future event; the next run of the query consumes it."""
-        row = {f.name: None for f in self.schema.fields}
-        row[self.time_col] = END_TIME
-        (self.spark.createDataFrame([row], self.schema).withColumn(END_FLAG, F.lit(True))
-         .write.mode("errorifexists").parquet(f"{self.path}/end-{uuid.uuid4().hex[:8]}"))
+def complete_run(df: DataFrame, name: str, checkpoint: str | None = None, out: str | None = None) -> DataFrame:
+    """Run an aggregation in complete mode and return its whole result after the last batch.
 
-
-def append_run_to_end(df: DataFrame, marker: EndMarker, name: str) -> DataFrame:
-    """Run an event-time append query, then feed the end marker and run it again.
-
-    The second run restarts from the checkpoint, so nothing is processed twice.
+    For results whose rows can merge when late input arrives, such as sessions.
     """
     spark = df.sparkSession
-    out = scratch_path(spark, f"{name}-out")
-    checkpoint = scratch_path(spark, f"{name}-checkpoint")
-    start(df, checkpoint, path=out, mode="append")
-    marker.emit()
-    start(df, checkpoint, path=out, mode="append")
-    result = spark.read.schema(df.schema).parquet(out)
-    if END_FLAG in result.columns:
-        result = result.where(~F.col(END_FLAG)).drop(END_FLAG)
-    return result
+    out = out or scratch_path(spark, f"{name}-table")
+    start(df, checkpoint or scratch_path(spark, f"{name}-checkpoint"), mode="complete", foreach_batch=batch_writer(out))
+    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields)
+    batches = read_batches(spark, out, schema)
+    return batches.where(F.col("batch_id") == batches.agg(F.max("batch_id")).scalar()).drop("batch_id")

@@ -1,12 +1,10 @@
 """Keyed state across micro-batches and restarts.
 
 Built-in stateful operators (streaming ``groupBy`` aggregates) are used where
-they express the result.  Where output must follow each input row — running
-aggregates in event order, a retract/insert change stream, the latest control
-value — the operator is ``applyInPandasWithState``: per key, Arrow batches in
-and out, state kept in the checkpointed state store.  Running aggregates
-buffer rows until the watermark passes them, so the output follows event time
-even when rows arrive out of order.
+they express the result.  Where output must follow each input row — a
+retract/insert change stream, the latest control value — the operator is
+``applyInPandasWithState``: per key, Arrow batches in and out, state kept in
+the checkpointed state store.
 """
 
 from __future__ import annotations
@@ -14,10 +12,9 @@ from __future__ import annotations
 import sys
 from collections.abc import Iterator
 
-import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
@@ -27,103 +24,72 @@ from marketlens.sources.tables import stream_table
 from marketlens.streaming import runner
 
 # The per-key functions below run in Python workers.  They are shipped by
-# value with the query, so executors need pandas and numpy but not this package.
+# value with the query, so executors need pandas but not this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # ---------------------------------------------------------------- running aggregates in event order
 
-ROLLING_OUT = ("event_id long, user_id long, ts timestamp, running_sum double, running_min double, "
-               "running_max double, prior_sum double, max_event_id long")
-ROLLING_STATE = ("n long, total double, low double, high double, high_id long, "
-                 "pend_ts array<long>, pend_id array<long>, pend_val array<double>")
-
-
-def _rolling(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    user_id, is_end = key
-    if is_end:
-        return
-    if state.exists:
-        n, total, low, high, high_id, p_ts, p_id, p_val = state.get
-        pending = pd.DataFrame({"ts": list(p_ts), "event_id": list(p_id), "value": list(p_val)})
-    else:
-        n, total, low, high, high_id = 0, 0.0, None, None, None
-        pending = pd.DataFrame({"ts": [], "event_id": [], "value": []})
-    if not state.hasTimedOut:
-        for b in batches:
-            fresh = pd.DataFrame({"ts": b["ts"].astype("int64") // 1000 if b["ts"].dtype.kind == "M"
-                                  else b["ts"], "event_id": b["event_id"], "value": b["value"]})
-            pending = pd.concat([pending, fresh], ignore_index=True)
-    watermark_us = state.getCurrentWatermarkMs() * 1000
-    pending = pending.astype({"ts": "int64", "event_id": "int64", "value": "float64"})
-    pending = pending.sort_values(["ts", "event_id"], kind="stable")
-    ready = pending[pending["ts"] < watermark_us]
-    keep = pending[pending["ts"] >= watermark_us]
-    out = None
-    if len(ready):
-        values = ready["value"].to_numpy(dtype="float64")
-        ids = ready["event_id"].to_numpy(dtype="int64")
-        sums = total + np.cumsum(values)
-        prior = sums - values
-        lows = np.minimum.accumulate(values if low is None else np.concatenate([[low], values]))
-        highs = np.maximum.accumulate(values if high is None else np.concatenate([[high], values]))
-        if low is not None:
-            lows, highs = lows[1:], highs[1:]
-        # the holder of the maximum changes only where a value beats every earlier one
-        before = np.concatenate([[-np.inf if high is None else high], highs[:-1]])
-        holder = np.where(values > before, ids, -1)
-        holder = np.maximum.accumulate(np.where(holder >= 0, np.arange(len(ids)), -1))
-        holder_ids = np.where(holder >= 0, ids[np.maximum(holder, 0)], -1 if high_id is None else high_id)
-        out = pd.DataFrame({"event_id": ids, "user_id": user_id, "ts": ready["ts"].to_numpy(),
-                            "running_sum": sums, "running_min": lows, "running_max": highs,
-                            "prior_sum": prior, "max_event_id": holder_ids})
-        n += len(ids)
-        total, low, high = float(sums[-1]), float(lows[-1]), float(highs[-1])
-        high_id = int(holder_ids[-1])
-    state.update((n, total, low, high, high_id, keep["ts"].tolist(), keep["event_id"].tolist(),
-                  keep["value"].tolist()))
-    if len(keep):
-        state.setTimeoutTimestamp(int(keep["ts"].min() // 1000) + 1)
-    if out is not None:
-        out["ts"] = pd.to_datetime(out["ts"], unit="us")
-        yield out
-
-
-def rolling_aggregates(events: DataFrame, lateness: str = "1 hour") -> DataFrame:
-    """Per user, after each event in (ts, event_id) order: running sum, min, max,
-    the sum of earlier events and the event holding the maximum so far."""
-    keys = ["user_id", runner.END_FLAG]
-    # a row without a value is skipped; one without an event time has no place in event order
-    counted = F.col("value").isNotNull() & F.col("ts").isNotNull() & F.col("event_id").isNotNull()
-    return (events.where(counted | F.col(runner.END_FLAG))
-            .withWatermark("ts", lateness)
-            .select(*keys, "ts", "event_id", "value")
-            .groupBy(*keys)
-            .applyInPandasWithState(_rolling, ROLLING_OUT, ROLLING_STATE, "append",
-                                    GroupStateTimeout.EventTimeTimeout))
+def _in_event_order(events: DataFrame) -> DataFrame:
+    """Events with a value, their UTC day, and ``high``: a struct that is smallest for
+    the largest value and, among equal values, for the earliest event."""
+    high = F.struct((-F.col("value")).alias("negated"), F.col("ts").isNull().alias("no_ts"), "ts",
+                    F.col("event_id").isNull().alias("no_id"), "event_id")
+    return (events.where(F.col("value").isNotNull())
+            .select("event_id", "user_id", "ts", "value", F.to_date("ts").alias("day"), high.alias("high")))
+
+
+def rolling_aggregates(events: DataFrame, folder: str) -> DataFrame:
+    """Per user, after each event in (ts, event_id, value) order: running sum, min, max,
+    the sum of earlier events and the event holding the maximum so far.
+
+    An event counts however late it arrives; events without a time come last, rows without
+    a value are skipped and a null user is one user.  One stream appends the events to a
+    table, a second keeps a summary per user and day as state.  Running values are taken
+    within a day and start from the summaries of earlier days, so a late event changes one
+    summary and a user with very many events is spread over days.  ``folder`` holds the
+    tables and checkpoints; a later call with it goes on where the last one stopped.
+    """
+    rows = runner.append_run(_in_event_order(events), "events", f"{folder}/events-checkpoint", f"{folder}/events")
+    arrived = events.sparkSession.readStream.schema(rows.schema).parquet(f"{folder}/events")
+    days = runner.upsert_run(
+        arrived.groupBy("user_id", "day").agg(F.sum("value").alias("total"), F.min("value").alias("low"),
+                                              F.min("high").alias("high")),
+        ["user_id", "day"], "days", f"{folder}/days-checkpoint", f"{folder}/days")
+    earlier_days = (Window.partitionBy("user_id").orderBy(F.col("day").asc_nulls_last())
+                    .rowsBetween(Window.unboundedPreceding, -1))
+    before = days.select(F.col("user_id").alias("same_user"), F.col("day").alias("same_day"),
+                         F.coalesce(F.sum("total").over(earlier_days), F.lit(0.0)).alias("total_before"),
+                         F.min("low").over(earlier_days).alias("low_before"),
+                         F.min("high").over(earlier_days).alias("high_before"))
+    in_day = Window.partitionBy("user_id", "day").orderBy(
+        F.col("ts").asc_nulls_last(), F.col("event_id").asc_nulls_last(), "value")
+    so_far = in_day.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    earlier = in_day.rowsBetween(Window.unboundedPreceding, -1)
+    seen = rows.select("event_id", "user_id", "ts", "day", F.sum("value").over(so_far).alias("total"),
+                       F.coalesce(F.sum("value").over(earlier), F.lit(0.0)).alias("prior"),
+                       F.min("value").over(so_far).alias("low"), F.min("high").over(so_far).alias("high"))
+    joined = seen.join(before, F.col("user_id").eqNullSafe(F.col("same_user"))
+                       & F.col("day").eqNullSafe(F.col("same_day")))
+    return joined.withColumn("high", F.least("high_before", "high")).select(
+        "event_id", "user_id", "ts", (F.col("total_before") + F.col("total")).alias("running_sum"),
+        F.least("low_before", "low").alias("running_min"), (-F.col("high.negated")).alias("running_max"),
+        (F.col("total_before") + F.col("prior")).alias("prior_sum"), F.col("high.event_id").alias("max_event_id"))
 
 
 def run_rolling_agg(spark: SparkSession, base: str) -> DataFrame:
     use_utc(spark)
-    events = stream_table(spark, base, "events")
-    marker = runner.EndMarker(spark, events.schema, "ts", "events-end")
-    events = marker.attach(events)
-    return runner.append_run_to_end(rolling_aggregates(events), marker, "rolling-aggregates")
+    return rolling_aggregates(stream_table(spark, base, "events"), scratch_path(spark, "rolling-aggregates"))
 
 
 ROLLING_AGG_SQL = """
-WITH e AS (SELECT * FROM events WHERE value IS NOT NULL AND ts IS NOT NULL AND event_id IS NOT NULL),
-r AS (
-  SELECT event_id, user_id, ts,
-         sum(value) OVER w AS running_sum, min(value) OVER w AS running_min, max(value) OVER w AS running_max,
-         coalesce(sum(value) OVER (PARTITION BY user_id ORDER BY ts, event_id
-                                   ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS prior_sum
-  FROM e WINDOW w AS (PARTITION BY user_id ORDER BY ts, event_id ROWS UNBOUNDED PRECEDING))
-SELECT r.event_id, r.user_id, timezone('UTC', r.ts) AS ts, r.running_sum, r.running_min, r.running_max, r.prior_sum,
-       (SELECT e2.event_id FROM e e2
-        WHERE e2.user_id IS NOT DISTINCT FROM r.user_id AND (e2.ts, e2.event_id) <= (r.ts, r.event_id)
-          AND e2.value = r.running_max
-        ORDER BY e2.ts, e2.event_id LIMIT 1) AS max_event_id
-FROM r
+WITH e AS (SELECT *, row_number() OVER (ORDER BY ts NULLS LAST, event_id NULLS LAST, value) AS n
+           FROM events WHERE value IS NOT NULL)
+SELECT event_id, user_id, timezone('UTC', ts) AS ts,
+       sum(value) OVER w AS running_sum, min(value) OVER w AS running_min, max(value) OVER w AS running_max,
+       coalesce(sum(value) OVER (PARTITION BY user_id ORDER BY n
+                                 ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS prior_sum,
+       (max({'value': value, 'earliest': -n, 'event_id': event_id}) OVER w).event_id AS max_event_id
+FROM e WINDOW w AS (PARTITION BY user_id ORDER BY n ROWS UNBOUNDED PRECEDING)
 """
 
 

@@ -74,6 +74,13 @@ def test_logistic_regression_reaches_the_likelihood_optimum(spark, base):
     assert (pdf["prediction"].values == (got > 0.5)).all()
 
 
+def test_logistic_regression_keeps_rows_without_label_or_vector(spark, odd):
+    got = ml.run_logistic_regression(spark, odd)
+    rows = spark.read.parquet(f"{odd}/embeddings.parquet")
+    assert got.count() == rows.count()
+    assert got.where("probability IS NULL AND prediction IS NULL").count() == rows.where("embedding IS NULL").count()
+
+
 def test_text_classifier_laws(spark, base):
     pdf = ml.run_text_classifier(spark, base).toPandas()
     labels = spark.read.parquet(f"{base}/labels.parquet").toPandas()

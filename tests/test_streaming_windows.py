@@ -1,7 +1,13 @@
 import pytest
 
 from marketlens.streaming import state, windows
-from tests.compare import assert_matches_sql
+from tests.compare import assert_matches_sql, duck_connection
+
+
+@pytest.fixture(scope="module")
+def duck_small(small):
+    return duck_connection(small)
+
 
 CASES = [
     (windows.run_tumbling, windows.TUMBLING_SQL),
@@ -89,65 +95,42 @@ def test_word_count_resumes_after_a_stop(spark, small, duck):
     assert_matches_sql(result, duck_connection(small), state.STREAM_WORD_COUNT_SQL)
 
 
-def test_rolling_aggregates_follow_event_time_when_rows_arrive_late(spark, small):
-    """A slice of events arrives after later events (within the lateness bound);
-    running values must still follow (ts, event_id) order."""
-    import datetime as dt
+def _with_late_slice(spark, base, name, time, hours):
+    """A stream of a table, file by file, in which a slice from its middle arrives last."""
     import os
 
     from pyspark.sql import functions as F
 
     from marketlens.session import scratch_path
-    from marketlens.sources.tables import read_table
+    raw = spark.read.parquet(f"{base}/{name}.parquet")
+    middle = raw.agg(F.percentile_approx(F.unix_seconds(F.col(time).cast("timestamp")), 0.5)).first()[0]
+    late = F.coalesce(F.unix_seconds(F.col(time).cast("timestamp")).between(middle, middle + hours * 3600), F.lit(False))
+    landing = scratch_path(spark, f"late-{name}")
+    for i, part in enumerate([raw.where(~late), raw.where(late)]):
+        assert part.count()
+        part.coalesce(1).write.parquet(f"{landing}/p{i}")
+        for f in os.listdir(f"{landing}/p{i}"):
+            os.utime(f"{landing}/p{i}/{f}", (1_700_000_000 + 10 * i,) * 2)
+    return (spark.readStream.schema(raw.schema).option("maxFilesPerTrigger", 1).parquet(f"{landing}/*")
+            .withColumn(time, F.col(time).cast("timestamp")))
+
+
+def test_rolling_aggregates_follow_event_time_however_late_rows_arrive(spark, small, duck_small):
+    from marketlens.session import scratch_path
+    stream, folder = _with_late_slice(spark, small, "events", "ts", 6), scratch_path(spark, "late-rolling")
+    assert_matches_sql(state.rolling_aggregates(stream, folder), duck_small, state.ROLLING_AGG_SQL)
+    # a second run goes on from the first one's checkpoints and adds nothing
+    assert_matches_sql(state.rolling_aggregates(stream, folder), duck_small, state.ROLLING_AGG_SQL)
+
+
+def test_sessions_merge_when_a_late_view_bridges_them(spark, small, duck_small):
     from marketlens.streaming import runner
-    from tests.compare import duck_connection
-    events = read_table(spark, small, "events")
-    middle = events.agg(F.percentile_approx(F.unix_seconds("ts"), 0.5)).collect()[0][0]
-    cut = dt.datetime.fromtimestamp(middle, dt.timezone.utc).replace(tzinfo=None)
-    late_from, late_to = cut, cut + dt.timedelta(minutes=10)
-    is_late = (F.col("ts") >= F.lit(late_from)) & (F.col("ts") < F.lit(late_to))
-    early = (F.col("ts") < F.lit(late_from)) | ((F.col("ts") >= F.lit(late_to))
-                                               & (F.col("ts") < F.lit(late_to + dt.timedelta(minutes=30))))
-    landing = scratch_path(spark, "late-landing")
-    raw = spark.read.parquet(f"{small}/events.parquet")
-    parts = [raw.where(early & ~is_late), raw.where(is_late),
-             raw.where(~early & ~is_late)]
-    for i, part in enumerate(parts):
-        folder = f"{landing}/events.parquet/p{i}"
-        part.coalesce(1).write.parquet(folder)
-        for f in os.listdir(folder):
-            stamp = 1_700_000_000 + 10 * i
-            os.utime(os.path.join(folder, f), (stamp, stamp))
-    stream = spark.readStream.schema(raw.schema).option("maxFilesPerTrigger", 1).parquet(
-        f"{landing}/events.parquet/*").withColumn("ts", F.col("ts").cast("timestamp"))
-    marker = runner.EndMarker(spark, stream.schema, "ts", "late-end")
-    out = runner.append_run_to_end(state.rolling_aggregates(marker.attach(stream)), marker, "late-rolling")
-    assert_matches_sql(out, duck_connection(small), state.ROLLING_AGG_SQL)
-
-
-def test_sessions_merge_when_a_late_view_bridges_them(spark, small):
-    import datetime as dt
-    import os
+    stream = _with_late_slice(spark, small, "user_view", "view_time", 48)
+    assert_matches_sql(runner.complete_run(windows.view_sessions(stream), "late-sessions"), duck_small, windows.SESSIONS_SQL)
 
-    from pyspark.sql import functions as F
 
-    from marketlens.session import scratch_path
+def test_hourly_counts_take_late_payments(spark, small, duck_small):
     from marketlens.streaming import runner
-    from tests.compare import duck_connection
-    raw = spark.read.parquet(f"{small}/user_view.parquet")
-    middle = raw.agg(F.percentile_approx(F.unix_seconds("view_time"), 0.5)).collect()[0][0]
-    cut = dt.datetime.fromtimestamp(middle, dt.timezone.utc).replace(tzinfo=None)
-    late = (F.col("view_time") >= F.lit(cut)) & (F.col("view_time") < F.lit(cut + dt.timedelta(hours=6)))
-    landing = scratch_path(spark, "late-views")
-    # the six-hour slice arrives last, after a day of later views (within the 3-day lateness)
-    first = F.col("view_time") < F.lit(cut + dt.timedelta(days=1))
-    for i, part in enumerate([raw.where(first & ~late), raw.where(~first), raw.where(late)]):
-        folder = f"{landing}/user_view.parquet/p{i}"
-        part.coalesce(1).write.parquet(folder)
-        for f in os.listdir(folder):
-            os.utime(os.path.join(folder, f), (1_700_000_000 + 10 * i,) * 2)
-    stream = spark.readStream.schema(raw.schema).option("maxFilesPerTrigger", 1).parquet(
-        f"{landing}/user_view.parquet/*")
-    marker = runner.EndMarker(spark, stream.schema, "view_time", "late-views-end")
-    out = runner.append_run_to_end(windows.view_sessions(marker.attach(stream)), marker, "late-sessions")
-    assert_matches_sql(out, duck_connection(small), windows.SESSIONS_SQL)
+    stream = _with_late_slice(spark, small, "user_pay", "pay_time", 48)
+    counts = runner.upsert_run(windows.payments_per_window(stream, "1 hour"), ["shop_id", "window_start"], "late-hourly")
+    assert_matches_sql(counts, duck_small, windows.TUMBLING_SQL)
