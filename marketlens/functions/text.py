@@ -23,19 +23,16 @@ def whitespace_tokens(text: Column) -> Column:
 def java_string_hash(s: Column) -> Column:
     """Java's ``String.hashCode``: fold ``31·h + unit`` over UTF-16 units, mod 2³², signed.
 
-    Text is encoded as UTF-16BE and folded two bytes at a time, so characters
-    outside the Basic Multilingual Plane count as their two surrogate units.
+    The fold goes over code points; those outside the Basic Multilingual Plane count as
+    their two surrogate units.
     """
-    encoded = F.encode(s, "UTF-16BE")
-    n_units = (F.octet_length(encoded) / 2).cast("int")
-    digits = F.hex(encoded)
-    positions = F.when(n_units > 0, F.sequence(F.lit(0), n_units - 1)).otherwise(
-        F.array().cast("array<int>"))
-    units = F.transform(
-        positions,
-        lambda i: F.conv(F.substring(digits, i * 4 + 1, F.lit(4)), 16, 10).cast("long"))
-    folded = F.aggregate(units, F.lit(0).cast("long"),
-                         lambda h, u: (h * 31 + u) % F.lit(4294967296))
+    def fold(h: Column, char: Column) -> Column:
+        point = F.ascii(char).cast("long")
+        above = point - 0x10000
+        pair = (h * 31 + 0xD800 + F.shiftright(above, 10)) * 31 + 0xDC00 + above.bitwiseAND(F.lit(0x3FF))
+        return F.when(point < 0x10000, h * 31 + point).otherwise(pair) % F.lit(4294967296)
+
+    folded = F.aggregate(F.split(s, ""), F.lit(0).cast("long"), fold)
     return F.when(folded >= 2147483648, folded - 4294967296).otherwise(folded).cast("int")
 
 

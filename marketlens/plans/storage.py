@@ -166,6 +166,31 @@ SELECT '2016-06', count(*) FROM (SELECT DISTINCT user_id, shop_id, view_time FRO
 """
 
 
+# ---------------------------------------------------------------- delimited text
+
+def shop_text_import(shops: DataFrame, path: str) -> DataFrame:
+    """Export shops as comma-separated text, nulls as empty fields, and load them with their fixed schema.
+
+    A blank score, comment count or level is 0.  Text keeps commas, quotes, line breaks and
+    outer blanks; empty text is quoted, which tells it from a null.
+    """
+    (shops.write.mode("errorifexists").option("escape", '"')
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
+    loaded = (shops.sparkSession.read.schema(shops.schema).option("escape", '"').option("multiLine", True)
+              .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
+    return loaded.fillna(0, ["score", "comment_cnt", "shop_level"])
+
+
+def run_shop_text_import(spark: SparkSession, base: str) -> DataFrame:
+    return shop_text_import(read_table(spark, base, "shop_info"), scratch_path(spark, "shop-text"))
+
+
+SHOP_TEXT_IMPORT_SQL = """
+SELECT * REPLACE (coalesce(score, 0) AS score, coalesce(comment_cnt, 0) AS comment_cnt, coalesce(shop_level, 0) AS shop_level)
+FROM shop_info
+"""
+
+
 # ---------------------------------------------------------------- nested text
 
 def customer_profiles(customers: DataFrame, orders: DataFrame, nations: DataFrame) -> DataFrame:

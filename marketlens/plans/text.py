@@ -102,6 +102,24 @@ def split_lateral(turns: DataFrame, sep: str = " ") -> DataFrame:
                            java_string_hash(F.col("piece")).alias("hash"))
 
 
+def split_left(docs: DataFrame, sep: str = ",") -> DataFrame:
+    """Each document's pieces between single separators, with length and Java hash.
+
+    Trailing empty pieces are dropped, others are kept; text without a separator is one
+    piece, even when empty.  A document with null text or without pieces keeps one row of nulls.
+    """
+    stripped = F.regexp_replace("text", f"(?:{sep})+\\z", "")
+    only_separators = F.contains(F.col("text"), F.lit(sep)) & (stripped == "")
+    pieces = F.when(only_separators, F.array().cast("array<string>")).otherwise(F.split(stripped, sep, -1))
+    rows = docs.select("doc_id", F.explode_outer(pieces).alias("piece"))
+    return rows.select("doc_id", "piece", utf16_length(F.col("piece")).alias("length"),
+                       java_string_hash(F.col("piece")).alias("hash"))
+
+
+def run_split_left(spark: SparkSession, base: str) -> DataFrame:
+    return split_left(spread_for_cpu(read_table(spark, base, "documents")))
+
+
 def run_postings(spark: SparkSession, base: str) -> DataFrame:
     """Inverted index in long form: how often each word occurs in each document."""
     return store_postings(spread_for_cpu(read_table(spark, base, "documents")), scratch_path(spark, "postings"))

@@ -669,3 +669,58 @@ s AS (SELECT shop_id,
       FROM shop_info)
 SELECT s.shop_id, s.city_key, g.province_name FROM s LEFT JOIN g ON g.city_name = s.city_key
 """
+
+
+# ---------------------------------------------------------------- scorecard
+
+def shop_scorecard(pay: DataFrame, views: DataFrame, shops: DataFrame) -> DataFrame:
+    """Every shop with its payments, revenue, views, and the share of viewers who went on to pay.
+
+    A viewer converted if they paid at or after their first view of the shop.  Payments and
+    views are first reduced to one row per shop and user, which spreads a very busy shop.
+    """
+    paid = pay.groupBy("shop_id", "user_id").agg(F.count(F.lit(1)).alias("payments"), F.max("pay_time").alias("last_paid"))
+    viewed = views.groupBy("shop_id", "user_id").agg(F.count(F.lit(1)).alias("views"), F.min("view_time").alias("first_view"))
+    p, v = paid.alias("p"), viewed.alias("v")
+    both = p.join(v, (F.col("p.shop_id") == F.col("v.shop_id")) & F.col("p.user_id").eqNullSafe(F.col("v.user_id")), "full")
+    known = F.coalesce("p.user_id", "v.user_id").isNotNull()
+    users = both.groupBy(F.coalesce("p.shop_id", "v.shop_id").alias("shop_id")).agg(
+        F.sum("payments").alias("payments"), F.sum("views").alias("views"),
+        F.count_if(known & F.col("views").isNotNull()).alias("viewers"),
+        F.count_if(known & F.col("payments").isNotNull()).alias("payers"),
+        F.count_if(known & (F.col("last_paid") >= F.col("first_view"))).alias("converted"))
+    days = payments_per_shop_day(pay).where("pay_date IS NOT NULL").groupBy("shop_id").agg(F.count(F.lit(1)).alias("active_days"))
+    counts = ["payments", "active_days", "views", "viewers", "payers", "converted"]
+    card = shops.select("shop_id", "city_name", "per_pay").join(users, "shop_id", "left").join(days, "shop_id", "left").fillna(0, counts)
+    return card.select("shop_id", "city_name", "payments", (F.col("per_pay") * F.col("payments")).alias("revenue"),
+                       "active_days", "views", "viewers", "payers", "converted",
+                       F.when(F.col("viewers") > 0, F.col("converted") / F.col("viewers")).alias("conversion"))
+
+
+def write_scorecard(card: DataFrame, output_dir: str) -> DataFrame:
+    """Write the report as the newest version under ``output_dir`` and read it back through ``latest_report``."""
+    card.write.mode("errorifexists").parquet(f"{output_dir.rstrip('/')}/version={time.time_ns():020d}")
+    return latest_report(card.sparkSession, output_dir)
+
+
+def run_shop_scorecard(spark: SparkSession, base: str) -> DataFrame:
+    use_utc(spark)
+    card = shop_scorecard(*(read_table(spark, base, name) for name in ("user_pay", "user_view", "shop_info")))
+    return write_scorecard(card, scratch_path(spark, "shop-scorecard"))
+
+
+SHOP_SCORECARD_SQL = """
+WITH p AS (SELECT shop_id, count(*) AS payments, count(DISTINCT CAST(timezone('UTC', pay_time) AS DATE)) AS active_days,
+                  count(DISTINCT user_id) AS payers FROM user_pay GROUP BY shop_id),
+v AS (SELECT shop_id, count(*) AS views, count(DISTINCT user_id) AS viewers FROM user_view GROUP BY shop_id),
+f AS (SELECT shop_id, user_id, min(view_time) AS first_view FROM user_view GROUP BY shop_id, user_id),
+c AS (SELECT f.shop_id, count(DISTINCT f.user_id) AS converted
+      FROM f JOIN user_pay b ON b.shop_id = f.shop_id AND b.user_id = f.user_id AND b.pay_time >= f.first_view
+      GROUP BY f.shop_id)
+SELECT s.shop_id, s.city_name, coalesce(p.payments, 0) AS payments, s.per_pay * coalesce(p.payments, 0) AS revenue,
+       coalesce(p.active_days, 0) AS active_days, coalesce(v.views, 0) AS views, coalesce(v.viewers, 0) AS viewers,
+       coalesce(p.payers, 0) AS payers, coalesce(c.converted, 0) AS converted,
+       CASE WHEN v.viewers > 0 THEN coalesce(c.converted, 0) / v.viewers END AS conversion
+FROM shop_info s LEFT JOIN p ON p.shop_id = s.shop_id LEFT JOIN v ON v.shop_id = s.shop_id
+LEFT JOIN c ON c.shop_id = s.shop_id
+"""

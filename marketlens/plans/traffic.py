@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.operators.relational import top_k
+from marketlens.operators.relational import profile, top_k
 from marketlens.sources.tables import read_table
 
 COUNTERS = ("pv", "uv", "ip")
@@ -77,6 +77,29 @@ def weighted_mean(metrics: DataFrame, key: str = "dim_id", value: str = "uv",
     return agg.select(key, F.expr("CASE WHEN __den <> 0 THEN __num div __den END").alias(out))
 
 
+def counter_profile(metrics: DataFrame, dims: DataFrame) -> DataFrame:
+    """Per member and counter: rows with and without a value, mean, population deviation and extremes."""
+    members = F.broadcast(dims.select("dim_id", "type", "value"))
+    return profile(metrics, ["dim_id"], COUNTERS).join(members, "dim_id", "left").select(
+        "dim_id", "type", "value", F.col("column").alias("counter"), F.col("count").alias("counted"), "missing",
+        "mean", "deviation", F.col("max").cast("long").alias("maximum"), F.col("min").cast("long").alias("minimum"))
+
+
+def run_counter_profile(spark: SparkSession, base: str) -> DataFrame:
+    return counter_profile(read_table(spark, base, "site_traffic"), read_table(spark, base, "traffic_dims"))
+
+
+COUNTER_PROFILE_SQL = """
+WITH c AS (SELECT dim_id, 'pv' AS counter, pv AS n FROM site_traffic
+           UNION ALL SELECT dim_id, 'uv', uv FROM site_traffic
+           UNION ALL SELECT dim_id, 'ip', ip FROM site_traffic),
+p AS (SELECT dim_id, counter, count(n) AS counted, count(*) - count(n) AS missing, avg(n) AS mean,
+             stddev_pop(n) AS deviation, max(n) AS maximum, min(n) AS minimum FROM c GROUP BY dim_id, counter)
+SELECT p.dim_id, d.type, d.value, p.counter, p.counted, p.missing, p.mean, p.deviation, p.maximum, p.minimum
+FROM p LEFT JOIN traffic_dims d ON d.dim_id = p.dim_id
+"""
+
+
 def top_content(metrics: DataFrame, details: DataFrame, k: int = 10) -> DataFrame:
     """Articles with the most unique visitors overall; join, then limit."""
     sums = metrics.groupBy("content_id").agg(F.sum("pv").alias("pv"), F.sum("uv").alias("uv"))

@@ -1,6 +1,6 @@
 import pytest
 
-from marketlens.plans import logs, ratings, text, traffic
+from marketlens.plans import logs, ratings, storage, text, trade, traffic
 from tests.compare import assert_matches_sql
 
 CASES = [
@@ -9,6 +9,9 @@ CASES = [
     (traffic.run_by_region, traffic.BY_REGION_SQL, False),
     (traffic.run_by_label, traffic.BY_LABEL_SQL, False),
     (traffic.run_weighted_mean, traffic.WEIGHTED_MEAN_SQL, False),
+    (traffic.run_counter_profile, traffic.COUNTER_PROFILE_SQL, False),
+    (trade.run_shop_scorecard, trade.SHOP_SCORECARD_SQL, False),
+    (storage.run_shop_text_import, storage.SHOP_TEXT_IMPORT_SQL, False),
     (ratings.run_audience, ratings.AUDIENCE_SQL, False),
     (ratings.run_segment_top, ratings.SEGMENT_TOP_SQL, False),
     (ratings.run_top_items, ratings.TOP_ITEMS_SQL, False),
@@ -39,6 +42,14 @@ def test_reports_on_odd_rows(spark, odd, duck_odd, job, sql, ordered):
     assert_matches_sql(job(spark, odd), duck_odd, sql, ordered=ordered)
 
 
+def test_split_left_keeps_documents_without_pieces(spark):
+    rows = [(1, "a,,b,,"), (2, ","), (3, ""), (4, None), (5, "hello"), (6, " ,x\n,")]
+    got = text.split_left(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    pieces = {d: [r.piece for r in got if r.doc_id == d] for d, _ in rows}
+    assert pieces == {1: ["a", "", "b"], 2: [None], 3: [""], 4: [None], 5: ["hello"], 6: [" ", "x\n"]}
+    assert {(r.piece, r.length, r.hash) for r in got} >= {("hello", 5, 99162322), ("", 0, 0), (None, None, None)}
+
+
 def test_split_lateral_matches_java_rules(spark):
     # made-up turns for the test, including a character outside the BMP
     rows = [(1, 1, "Hello  world "), (1, 2, None), (2, 1, "   "), (3, 1, " a\U0001F600")]

@@ -14,6 +14,7 @@ CASES = [
     (windows.run_sliding, windows.SLIDING_SQL),
     (windows.run_sessions, windows.SESSIONS_SQL),
     (windows.run_early_results, windows.EARLY_RESULTS_SQL),
+    (windows.run_arrival_sessions, windows.ARRIVAL_SESSIONS_SQL),
     (windows.run_window_stats, windows.WINDOW_STATS_SQL),
     (windows.run_window_argmin, windows.WINDOW_ARGMIN_SQL),
     (windows.run_window_fold, windows.WINDOW_FOLD_SQL),
