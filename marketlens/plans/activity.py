@@ -112,14 +112,19 @@ SELECT shop_id, map_from_entries(list((h, n))) AS hours FROM h GROUP BY shop_id
 # ---------------------------------------------------------------- bill history
 
 def history_key(user: str = "user_id", time: str = "pay_time") -> F.Column:
-    """8-digit zero-padded user id (longer ids kept whole) followed by yyyyMMddHH."""
-    return F.concat(F.format_string("%08d", F.col(user)), F.date_format(time, "yyyyMMddHH"))
+    """8-digit zero-padded user id (longer ids kept whole) followed by yyyyMMddHH; null without a user or time."""
+    padded = F.when(F.col(user).isNotNull(), F.format_string("%08d", F.col(user)))
+    return F.concat(padded, F.date_format(time, "yyyyMMddHH"))
 
 
 def build_history(pay: DataFrame) -> DataFrame:
     """One row per user and hour; the latest payment of the hour wins (then larger shop)."""
-    keyed = pay.select(history_key().alias("row_key"), "user_id", "shop_id", "pay_time")
-    newest = keyed.groupBy("row_key").agg(
+    return latest_bills(pay.select(history_key().alias("row_key"), "user_id", "shop_id", "pay_time"))
+
+
+def latest_bills(bills: DataFrame) -> DataFrame:
+    """Of bills with the same ``row_key``, the latest (then that of the larger shop)."""
+    newest = bills.groupBy("row_key").agg(
         F.max(F.struct("pay_time", "shop_id", "user_id")).alias("b"))
     return newest.select("row_key", F.col("b.user_id").alias("user_id"),
                          F.col("b.shop_id").alias("shop_id"), F.col("b.pay_time").alias("pay_time"))

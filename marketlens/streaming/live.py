@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.plans.activity import history_key
+from marketlens.plans.activity import build_history, latest_bills
 from marketlens.session import scratch_path, use_utc
 from marketlens.sources.tables import read_table, stream_table
 from marketlens.sources.topic import encode_payment, malformed_records, with_decoded_payment
@@ -44,19 +44,25 @@ def distinct_pair_counts(payments: DataFrame, key: str) -> DataFrame:
             .groupBy(key).agg(F.count(F.lit(1)).alias("trade_count")))
 
 
+def latest_arrivals(arrivals: DataFrame) -> DataFrame:
+    return arrivals.groupBy("shop_id").agg(F.max("last_arrival").alias("last_arrival"))
+
+
 def side_outputs_writer(quarantine_path: str, arrivals_path: str):
     """``foreachBatch`` that quarantines malformed records and records, per shop,
     the latest arrival of the batch's valid records (replays included).
 
-    Both need no state across batches: arrivals combine by ``max`` when read.
-    Each delivery is a new attempt folder of its batch; readers take the newest.
+    Both need no state across batches: arrivals combine by ``max``, when read and
+    when old batches are merged.  Each delivery is a new attempt folder of its
+    batch; readers take the newest.
     """
+    write_arrivals = runner.batch_writer(arrivals_path, merge=latest_arrivals)
+
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
             runner.write_batch(malformed_records(batch), quarantine_path, batch_id)
-            runner.write_batch(decoded(batch).groupBy("shop_id").agg(F.max("timestamp").alias("last_arrival")),
-                               arrivals_path, batch_id)
+            write_arrivals(latest_arrivals(decoded(batch).withColumnRenamed("timestamp", "last_arrival")), batch_id)
         finally:
             batch.unpersist()
     return handle
@@ -74,8 +80,7 @@ def live_shop_counts(spark: SparkSession, records: DataFrame, name: str = "live-
     arrivals_path = scratch_path(spark, f"{name}-arrivals")
     runner.start(records, scratch_path(spark, f"{name}-side-checkpoint"),
                  foreach_batch=side_outputs_writer(quarantine_path, arrivals_path))
-    arrivals = (runner.read_batches(spark, arrivals_path, "shop_id long, last_arrival timestamp")
-                .groupBy("shop_id").agg(F.max("last_arrival").alias("last_arrival")))
+    arrivals = latest_arrivals(runner.read_batches(spark, arrivals_path, "shop_id long, last_arrival timestamp"))
     joined = counts.join(arrivals, counts["shop_id"].eqNullSafe(arrivals["shop_id"]), "full")
     return joined.select(F.coalesce(counts["shop_id"], arrivals["shop_id"]).alias("shop_id"),
                          F.coalesce("trade_count", F.lit(0)).cast("long").alias("trade_count"),
@@ -238,38 +243,149 @@ SELECT partition, "offset", shop_id, 'even' AS route FROM v WHERE shop_id % 2 =
 """
 
 
+# ---------------------------------------------------------------- bill history kept by the topic
+
+BILLS = "row_key string, user_id long, shop_id long, pay_time timestamp"
+
+
+def bill_upserts(payments: DataFrame) -> DataFrame:
+    """The bills that payments add to the history or replace there; one without a user has no key and no bill."""
+    return build_history(payments.where("user_id is not null"))
+
+
+def bill_writer(history_path: str):
+    """``foreachBatch`` that upserts payments into a bill history by its key.
+
+    A batch holds its latest bill per key; the same choice is made between batches
+    when the history is read or merged, so order and replays do not matter.
+    """
+    write = runner.batch_writer(history_path, merge=latest_bills)
+    return lambda batch, batch_id: write(bill_upserts(batch), batch_id)
+
+
+def read_bills(spark: SparkSession, history_path: str) -> DataFrame:
+    """The bill history as it stands: one row per user and hour."""
+    return latest_bills(runner.read_batches(spark, history_path, BILLS))
+
+
+def live_history(records: DataFrame, history_path: str, aside_path: str, checkpoint: str) -> DataFrame:
+    """Keep the bill history under ``history_path`` current from topic records, and return it.
+
+    Records that are no payment of a known user are set aside, whole, with their
+    partition and offset.  A run with the same paths continues where the last one stopped.
+    """
+    upsert = bill_writer(history_path)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            upsert(decoded(batch), batch_id)
+            unusable = with_decoded_payment(batch).where("not is_valid or user_id is null")
+            runner.write_batch(unusable.select(batch.columns), aside_path, batch_id)
+        finally:
+            batch.unpersist()
+
+    runner.start(records, checkpoint, foreach_batch=handle)
+    return read_bills(records.sparkSession, history_path)
+
+
+def run_live_history(spark: SparkSession, base: str) -> DataFrame:
+    """The stored bill history, updated by the whole payment topic."""
+    use_utc(spark)
+    root = scratch_path(spark, "live-history")
+    runner.write_initial(build_history(read_table(spark, base, "user_pay")), f"{root}/history")
+    return live_history(stream_table(spark, base, "pay_topic"), f"{root}/history", f"{root}/aside", f"{root}/checkpoint")
+
+
+LIVE_HISTORY_SQL = TOPIC_DECODE + """
+, bills AS (SELECT user_id, shop_id, pay_time FROM user_pay
+            UNION ALL SELECT user_id, shop_id, pay_time FROM v WHERE user_id IS NOT NULL)
+SELECT row_key, arg_max(user_id, (pay_time, shop_id)) AS user_id,
+       arg_max(shop_id, (pay_time, shop_id)) AS shop_id, max(pay_time) AS pay_time
+FROM (SELECT CASE WHEN user_id >= 0 THEN repeat('0', greatest(0, 8 - length(CAST(user_id AS VARCHAR)))) || CAST(user_id AS VARCHAR)
+                  ELSE '-' || lpad(CAST(-user_id AS VARCHAR), 7, '0') END
+             || strftime(timezone('UTC', pay_time), '%Y%m%d%H') AS row_key, *
+      FROM bills)
+GROUP BY row_key
+"""
+
+
+# ---------------------------------------------------------------- totals of shops and cities
+
+def totals(counts: DataFrame, shops: DataFrame) -> DataFrame:
+    """Trade counts per shop and per city in one table; shops without a known city share a null one."""
+    shop = counts.select(F.lit("shop").alias("level"), "shop_id", F.lit(None).cast("string").alias("city_name"), "trade_count")
+    city = (counts.join(shops.select("shop_id", "city_name"), "shop_id", "left")
+            .groupBy("city_name").agg(F.sum("trade_count").alias("trade_count"))
+            .select(F.lit("city").alias("level"), F.lit(None).cast("long").alias("shop_id"), "city_name", "trade_count"))
+    return shop.unionByName(city)
+
+
+def live_totals(records: DataFrame, shops: DataFrame, counts_path: str, checkpoint: str) -> DataFrame:
+    """Count each distinct (shop, event time) of the topic once, however late it arrives, and sum
+    the counters by shop and city.  A run with the same paths continues where the last one stopped."""
+    pairs = decoded(records).dropDuplicates(["shop_id", "pay_time"])
+    counts = pairs.groupBy("shop_id").agg(F.count(F.lit(1)).alias("trade_count"))
+    return totals(runner.upsert_run(counts, ["shop_id"], "live-totals", checkpoint, counts_path), shops)
+
+
+def run_live_totals(spark: SparkSession, base: str) -> DataFrame:
+    use_utc(spark)
+    root = scratch_path(spark, "live-totals")
+    return live_totals(stream_table(spark, base, "pay_topic"), read_table(spark, base, "shop_info"),
+                       f"{root}/counts", f"{root}/checkpoint")
+
+
+LIVE_TOTALS_SQL = TOPIC_DECODE + """
+, shop AS (SELECT shop_id, count(DISTINCT pay_time) AS n FROM v GROUP BY shop_id)
+SELECT 'shop' AS level, shop_id, CAST(NULL AS VARCHAR) AS city_name, n AS trade_count FROM shop
+UNION ALL
+SELECT 'city', NULL, i.city_name, CAST(sum(n) AS BIGINT) FROM shop LEFT JOIN shop_info i ON i.shop_id = shop.shop_id
+GROUP BY i.city_name
+"""
+
+
 # ---------------------------------------------------------------- fan-out
 
+LOGGED = "partition int, offset long, user_id long, shop_id long, pay_time timestamp"
+
+
 def fanout_writer(log_path: str, topic_path: str, history_path: str):
-    """``foreachBatch`` delivering each trade to a text log, a topic and the history table.
+    """``foreachBatch`` delivering each trade to a text log, a topic and the bill history.
 
-    Every sink gets a new attempt folder under ``batch_id=<n>``; readers take
-    each batch's newest attempt, so a retried batch is never delivered twice.
+    Log and topic get a new attempt folder per delivery, of which readers
+    (``runner.read_batches``) take the newest, and the history is an upsert, so a
+    retried batch is never delivered twice.
     """
+    upsert = bill_writer(history_path)
+
     def deliver(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
-            line = F.concat_ws(",", *[F.col(c).cast("string") for c in
-                                      ("partition", "offset", "user_id", "shop_id", "pay_time")])
-            runner.write_batch(batch.select(line.alias("value")), log_path, batch_id, "text")
+            fields = [F.coalesce(F.col(c).cast("string"), F.lit("")) for c in
+                      ("partition", "offset", "user_id", "shop_id", "pay_time")]
+            runner.write_batch(batch.select(F.concat_ws(",", *fields).alias("value")), log_path, batch_id, "text")
             runner.write_batch(encode_payment(batch), topic_path, batch_id)
-            runner.write_batch(batch.select(history_key().alias("row_key"), "user_id", "shop_id", "pay_time",
-                                            "partition", "offset"), history_path, batch_id)
+            upsert(batch, batch_id)
         finally:
             batch.unpersist()
     return deliver
 
 
+def read_log(spark: SparkSession, log_path: str) -> DataFrame:
+    """The trades in a fan-out's text log, each once."""
+    lines = runner.read_batches(spark, log_path, "value string", "text")
+    return lines.select(F.from_csv("value", LOGGED).alias("trade")).select("trade.*")
+
+
 def run_fanout(spark: SparkSession, base: str) -> DataFrame:
+    """Deliver the whole topic to the three sinks and return the trades as the log has them."""
     use_utc(spark)
     root = scratch_path(spark, "trade-fanout")
     records = decoded(stream_table(spark, base, "pay_topic")).drop("timestamp")
     runner.start(records, f"{root}/checkpoint",
                  foreach_batch=fanout_writer(f"{root}/log", f"{root}/topic", f"{root}/history"))
-    history = runner.read_batches(spark, f"{root}/history",
-                                  "row_key string, user_id long, shop_id long, pay_time timestamp, "
-                                  "partition int, offset long")
-    return history.select("partition", "offset", "user_id", "shop_id", "pay_time")
+    return read_log(spark, f"{root}/log")
 
 
 FANOUT_SQL = TOPIC_DECODE + """

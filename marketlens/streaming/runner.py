@@ -6,16 +6,20 @@ not deliver twice:
 * append-only results go to a file sink, which commits each batch once;
 * changing results (update mode) go through ``foreachBatch`` into a new
   ``<path>/batch_id=<n>/attempt=<clock>`` folder; readers take each batch's
-  newest attempt, so a retried batch replaces its earlier delivery without
-  anything being deleted; ``latest_rows`` keeps, per key, the row of the
-  newest batch.
+  newest attempt, so a retried batch replaces its earlier delivery;
+  ``latest_rows`` keeps, per key, the row of the newest batch.
+
+A table given a way to merge its rows is merged every ``MERGE_EVERY`` batches: one
+folder then stands for all batches up to it, so what a reader opens does not
+grow with the number of batches.
 """
 
 from __future__ import annotations
 
+import re
 import time
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -27,6 +31,11 @@ from marketlens.session import scratch_path
 # state store for large keyed state: off-heap, with incremental checkpoints
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
+#: Batches of a stream's table between two merges.
+MERGE_EVERY = 20
+#: Start of the attempt names that hold a merged table; rows present before the first batch have number -1.
+MERGED, BEFORE_ALL = "merged-", -1
+
 
 def start(df: DataFrame, checkpoint: str, *, path: str | None = None, fmt: str = "parquet",
           mode: str = "append", foreach_batch: Callable | None = None,
@@ -69,46 +78,92 @@ def start(df: DataFrame, checkpoint: str, *, path: str | None = None, fmt: str =
     return query
 
 
-def attempt_path(path: str, batch_id: int) -> str:
+def attempt_path(path: str, batch_id: int, prefix: str = "") -> str:
     """A new folder for one attempt at delivering a batch.
 
-    Attempt names start with the clock in nanoseconds, so a retry sorts after
-    the attempt it replaces; nothing is ever deleted or overwritten.
+    Attempt names hold the clock in nanoseconds, so a retry sorts after
+    the attempt it replaces.
     """
-    return f"{path}/batch_id={batch_id}/attempt={time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    return f"{path}/batch_id={batch_id}/attempt={prefix}{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
 
-def write_batch(df: DataFrame, path: str, batch_id: int, fmt: str = "parquet") -> None:
-    df.write.mode("errorifexists").format(fmt).save(attempt_path(path, batch_id))
+def write_batch(df: DataFrame, path: str, batch_id: int, fmt: str = "parquet", prefix: str = "") -> str:
+    """Write one batch to a new attempt folder, and return that."""
+    folder = attempt_path(path, batch_id, prefix)
+    df.write.mode("errorifexists").format(fmt).save(folder)
+    return folder
 
 
-def batch_writer(path: str, fmt: str = "parquet") -> Callable[[DataFrame, int], None]:
-    """``foreachBatch`` function writing each batch to a fresh attempt folder."""
-    def write(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, path, batch_id, fmt)
-    return write
+def write_initial(df: DataFrame, path: str) -> None:
+    """Rows that a table holds before its stream delivers the first batch."""
+    write_batch(df, path, BEFORE_ALL, prefix=MERGED)
+
 
+def current_attempts(attempts: Iterable[tuple[int, str]]) -> dict[int, str]:
+    """Of all attempts, the one to read of each batch that is not yet merged into a later one.
 
-def newest_attempts(rows: DataFrame) -> DataFrame:
-    """Keep, for every batch, only the rows of its newest attempt."""
-    newest = rows.groupBy("batch_id").agg(F.max("attempt").alias("__newest"))
-    return (rows.join(newest, "batch_id")
-            .where(F.col("attempt") == F.col("__newest")).drop("attempt", "__newest"))
+    A merge is written before the batch after it, so it counts once that batch
+    is there; one that broke off half way is passed over.
+    """
+    ordered = sorted(attempts)
+    last = ordered[-1][0] if ordered else BEFORE_ALL
+    merged = {b: a for b, a in ordered if a.startswith(MERGED) and (b < last or b == BEFORE_ALL)}
+    start = max(merged, default=None)
+    later = {b: a for b, a in ordered if not a.startswith(MERGED) and (start is None or b > start)}
+    return later if start is None else {start: merged[start]} | later
 
 
-def read_batches(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
-    """All rows delivered by ``batch_writer`` (newest attempt of each batch), with ``batch_id``.
+def read_batches(spark: SparkSession, path: str, schema: str | None = None, fmt: str = "parquet",
+                 before: int | None = None) -> DataFrame:
+    """The rows that ``batch_writer`` delivered (newest attempt of each batch), with ``batch_id``;
+    rows of merged batches carry the number of the last one.
 
     With ``schema``, a stream that never delivered a batch reads as an empty table; any
-    other failure to read is an error.
+    other failure to read is an error.  ``before`` leaves out that batch and later ones.
     """
     try:
-        rows = spark.read.parquet(path)
+        rows = spark.read.format(fmt).load(path)
     except AnalysisException as error:
         if schema is None or error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
             raise
         return spark.createDataFrame([], f"{schema}, batch_id int")
-    return newest_attempts(rows)
+    found = {re.search(r"/batch_id=(-?\d+)/attempt=([^/]+)/", file).groups() for file in rows.inputFiles()}
+    current = current_attempts((int(b), a) for b, a in found if before is None or int(b) < before)
+    folders = [f"{path}/batch_id={b}/attempt={a}" for b, a in current.items()]
+    if not folders:
+        return rows.limit(0).drop("attempt")
+    return spark.read.format(fmt).schema(rows.schema).option("basePath", path).load(folders).drop("attempt")
+
+
+def _remove(spark: SparkSession, folder: str) -> None:
+    target = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    target.getFileSystem(spark._jsc.hadoopConfiguration()).delete(target, True)
+
+
+def batch_writer(path: str, fmt: str = "parquet", merge: Callable[[DataFrame], DataFrame] | None = None,
+                 every: int | None = None) -> Callable[[DataFrame, int], None]:
+    """``foreachBatch`` function writing each batch to a fresh attempt folder.
+
+    ``merge`` turns rows of several batches (with ``batch_id``) into rows that can stand
+    for all of them.  Folders that this writer made are removed once two merges have
+    passed them, so a reader or a retried batch still finds what it needs.
+    """
+    every = every or MERGE_EVERY
+    made: list[tuple[int, str]] = []
+    merges: list[int] = []
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        if merge and batch_id and batch_id % every == 0:
+            table = merge(read_batches(spark, path, before=batch_id))
+            made.append((batch_id - 1, write_batch(table, path, batch_id - 1, fmt, MERGED)))
+            if batch_id - 1 not in merges:
+                merges.append(batch_id - 1)
+        made.append((batch_id, write_batch(batch, path, batch_id, fmt)))
+        for old in [m for m in made if len(merges) > 1 and m[0] < merges[-2]]:
+            _remove(spark, old[1])
+            made.remove(old)
+    return write
 
 
 def latest_rows(batches: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -118,13 +173,18 @@ def latest_rows(batches: DataFrame, keys: Sequence[str]) -> DataFrame:
     return batches.groupBy(*keys).agg(best).select(*keys, *[F.col(f"__r.{c}").alias(c) for c in cols])
 
 
+def last_batch(batches: DataFrame) -> DataFrame:
+    """The rows of the newest batch, for streams whose every batch is the whole result."""
+    return batches.where(F.col("batch_id") == batches.agg(F.max("batch_id")).scalar()).drop("batch_id")
+
+
 def upsert_run(df: DataFrame, keys: Sequence[str], name: str, checkpoint: str | None = None,
                out: str | None = None) -> DataFrame:
     """Run an update-mode aggregation to completion and return its final table."""
     spark = df.sparkSession
     out = out or scratch_path(spark, f"{name}-table")
     checkpoint = checkpoint or scratch_path(spark, f"{name}-checkpoint")
-    start(df, checkpoint, mode="update", foreach_batch=batch_writer(out))
+    start(df, checkpoint, mode="update", foreach_batch=batch_writer(out, merge=lambda rows: latest_rows(rows, keys)))
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields)
     return latest_rows(read_batches(spark, out, schema), keys)
 
@@ -146,7 +206,7 @@ def complete_run(df: DataFrame, name: str, checkpoint: str | None = None, out: s
     """
     spark = df.sparkSession
     out = out or scratch_path(spark, f"{name}-table")
-    start(df, checkpoint or scratch_path(spark, f"{name}-checkpoint"), mode="complete", foreach_batch=batch_writer(out))
+    start(df, checkpoint or scratch_path(spark, f"{name}-checkpoint"), mode="complete",
+          foreach_batch=batch_writer(out, merge=last_batch))
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields)
-    batches = read_batches(spark, out, schema)
-    return batches.where(F.col("batch_id") == batches.agg(F.max("batch_id")).scalar()).drop("batch_id")
+    return last_batch(read_batches(spark, out, schema))

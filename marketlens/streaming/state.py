@@ -226,20 +226,22 @@ def click_totals(records: DataFrame, name: str = "click-totals") -> DataFrame:
     """Per-user click counters kept by adding each micro-batch's deltas.
 
     Each batch's per-user sums are written as a new attempt of its batch id (a
-    retried batch supersedes its earlier deltas); the counter is the sum of the
-    newest deltas of every batch.
+    retried batch supersedes its earlier deltas); the counter is the sum over the
+    batches, and old ones are summed into one table from time to time.
     """
     spark = records.sparkSession
     out = scratch_path(spark, f"{name}-deltas")
 
+    def total(deltas: DataFrame) -> DataFrame:
+        return deltas.groupBy("uid").agg(F.sum("clicks").alias("clicks"))
+
+    write = runner.batch_writer(out, merge=total)
+
     def add(batch: DataFrame, batch_id: int) -> None:
-        runner.write_batch(batch.groupBy("uid").agg(F.coalesce(F.sum("click_count"), F.lit(0.0)).alias("clicks")),
-                           out, batch_id)
+        write(batch.groupBy("uid").agg(F.coalesce(F.sum("click_count"), F.lit(0.0)).alias("clicks")), batch_id)
 
     runner.start(click_deltas(records), scratch_path(spark, f"{name}-checkpoint"), foreach_batch=add)
-    deltas = runner.read_batches(spark, out, "uid string, clicks double")
-    return deltas.groupBy("uid").agg(F.sum("clicks").alias("clicks"))
-
+    return total(runner.read_batches(spark, out, "uid string, clicks double"))
 
 
 # ---------------------------------------------------------------- latest control value
