@@ -59,8 +59,10 @@ def _linked(similarity: float, shared: int):
             use = np.zeros((len(side), width), np.float32)
             use[np.arange(len(side))[:, None], np.stack(side["pivots"].to_numpy())] = 1
             uses.append(use)
+        # where there are fewer pivots than a pair must share, all of them will do
+        least = min(shared, len(group["pivots"].iloc[0]))
         # a pair that shares several lists counts in the first of them
-        linked = (units[0] @ units[1].T >= similarity) & (uses[0] @ uses[1].T >= shared) & (
+        linked = (units[0] @ units[1].T >= similarity) & (uses[0] @ uses[1].T >= least) & (
             uses[0][:, :pivot] @ uses[1][:, :pivot].T == 0)
         ids = [s["id"].to_numpy() for s in (first, second)]
         if len(sides) == 1:

@@ -63,6 +63,12 @@ def test_near_vectors_equal_brute_force(spark, vectors):
     assert near_vectors.near_duplicates(spark.createDataFrame([], SCHEMA)).count() == 0
 
 
+def test_near_vectors_of_a_tiny_table(spark):
+    rows = [(1, [1.0, 0.0, 0.0], 0), (2, [1.0, 0.1, 0.0], 0), (3, [0.0, 0.0, 1.0], 0)]
+    got = near_vectors.near_duplicates(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert sorted((r.vec_id, r.n_links, r.component_id) for r in got) == [(1, 1, 1), (2, 1, 1), (3, 0, 3)]
+
+
 def test_nearest_neighbours(spark, vectors):
     rows = neighbours.nearest_neighbours(spark.createDataFrame(vectors, SCHEMA), neighbours.F.col("vec_id") % 20 == 0, k=10).collect()
     good = {v[0]: np.array(v[1], float) for v in vectors if v[1] and np.isfinite(v[1]).all() and any(v[1])}
