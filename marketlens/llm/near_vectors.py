@@ -24,13 +24,16 @@ from marketlens.sources.tables import read_table
 SIMILARITY = 0.98
 #: Pivots at most, pivots that describe a vector, and how many of those a pair must share.
 PIVOTS, DESCRIBED_BY, SHARED = 2048, 8, 2
+#: How much less alike than linked vectors two pivots are.  Were there many pivots in a large group
+#: of near copies, its members would see different ones first and not meet.
+APART = 0.08
 #: Vectors of a list that are compared at once with as many others.
 BLOCK = 1000
 
 
-def _filed(vectors: DataFrame) -> DataFrame:
+def _filed(vectors: DataFrame, similarity: float) -> DataFrame:
     """A row per vector and pivot of its description: ``pivot`` and the whole sorted description."""
-    points = pivots(vectors, PIVOTS)
+    points = pivots(vectors, PIVOTS, similarity - APART)
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -99,7 +102,7 @@ def near_duplicates(embeddings: DataFrame, similarity: float = SIMILARITY, share
     good = rows.where(usable(F.col("vector")) & F.col("label").isNotNull() & F.col("vec_id").isNotNull())
     distinct = stored(good.groupBy("label", "vector").agg(F.min("vec_id").alias("id"), F.count("*").alias("n"))
                       .select("id", "label", "n", "vector"), "distinct-vectors")
-    filed = stored(_filed(distinct), "pivot-lists")
+    filed = stored(_filed(distinct, similarity), "pivot-lists")
     # a long list is cut into blocks, and every two blocks meet once
     blocks = filed.groupBy("label", "pivot").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
     own = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")

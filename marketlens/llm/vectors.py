@@ -21,15 +21,27 @@ def matrix(column: pa.Array | pa.ChunkedArray, dtype: type = np.float64) -> np.n
     return column.flatten().to_numpy(zero_copy_only=False).astype(dtype).reshape(len(column), -1)
 
 
-def pivots(vectors: DataFrame, most: int) -> np.ndarray:
+def pivots(vectors: DataFrame, most: int, closest: float | None = None) -> np.ndarray:
     """Reference points: the square root of the number of rows, at most ``most``, as unit vectors.
 
     Rows of ``vectors`` (``id``, ``vector``) are taken by the hash of their id, so reruns agree.
+    With ``closest``, a row whose cosine to a point taken before is larger is passed over, so a
+    dense group gets one point and not its share; where that leaves too few, there are fewer.
     """
     wanted = min(most, max(1, int(vectors.count() ** 0.5)))
-    found = vectors.orderBy(F.xxhash64("id"), "id").limit(wanted).select("vector").toArrow()["vector"]
+    drawn = wanted if closest is None else 4 * wanted
+    found = vectors.orderBy(F.xxhash64("id"), "id").limit(drawn).select("vector").toArrow()["vector"]
     points = matrix(found) if len(found) else np.zeros((1, 1))
-    return points / np.maximum(np.linalg.norm(points, axis=1, keepdims=True), 1e-300)
+    points /= np.maximum(np.linalg.norm(points, axis=1, keepdims=True), 1e-300)
+    if closest is None:
+        return points
+    taken: list[int] = []
+    free = np.ones(len(points), bool)
+    while free.any() and len(taken) < wanted:
+        taken.append(int(free.argmax()))
+        free &= points @ points[taken[-1]] <= closest
+        free[taken[-1]] = False
+    return points[taken]
 
 
 def nearest(points: np.ndarray, unit: np.ndarray, n: int) -> np.ndarray:

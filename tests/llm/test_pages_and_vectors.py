@@ -69,6 +69,18 @@ def test_near_vectors_of_a_tiny_table(spark):
     assert sorted((r.vec_id, r.n_links, r.component_id) for r in got) == [(1, 1, 1), (2, 1, 1), (3, 0, 3)]
 
 
+def test_near_vectors_in_a_large_group_of_near_copies(spark):
+    random = np.random.default_rng(5)
+    x = random.normal(size=(3000, 64))
+    x[::3] = x[0] + 0.1 * random.normal(size=(1000, 64))
+    x = x.astype(np.float32)
+    got = near_vectors.near_duplicates(spark.createDataFrame([(i, v.tolist(), 0) for i, v in enumerate(x)], SCHEMA)).collect()
+    unit = x / np.linalg.norm(x.astype(float), axis=1, keepdims=True)
+    links = (unit @ unit.T >= 0.98).sum(axis=1) - 1
+    assert links.max() > 900 and {r.vec_id: r.n_links for r in got} == dict(enumerate(links.tolist()))
+    assert {r.component_id for r in got if r.vec_id % 3 == 0} == {0}
+
+
 def test_nearest_neighbours(spark, vectors):
     rows = neighbours.nearest_neighbours(spark.createDataFrame(vectors, SCHEMA), neighbours.F.col("vec_id") % 20 == 0, k=10).collect()
     good = {v[0]: np.array(v[1], float) for v in vectors if v[1] and np.isfinite(v[1]).all() and any(v[1])}
