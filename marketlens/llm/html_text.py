@@ -95,7 +95,9 @@ MARKS = re.compile(
 _ATTRIBUTE = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(script|style|noscript|template|iframe|object|svg|math|select|textarea|title|canvas|audio|video)\b[^>]*>.*?(?:</\1\s*>|\Z)"
+    # elements whose content is not read; a self-closed svg has none
+    r"|<(script|style|noscript|template|iframe|object|svg(?![^>]*/>)|select|textarea|title|canvas|audio|video)(?=[\s/>])[^>]*>"
+    r".*?(?:</\1\s*>|\Z)"
     r"""|<(/?)([a-z][a-z0-9:-]*)((?:[^<>"']|"[^"]*"|'[^']*')*)>"""
     r"|<[!?/][^>]*>", re.I | re.S)
 

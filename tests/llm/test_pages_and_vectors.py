@@ -23,6 +23,21 @@ def test_main_text(spark):
     assert sorted(r.text for r in rows) == ["", "", want, want] and all(r.n_chars == len(r.text) for r in rows)
 
 
+@pytest.fixture(scope="module")
+def tree():
+    table = np.array([line.split() for line in html_text.LABELLED.split("\n") if line], float)
+    return html_text.train_tree(table[:, :-1], table[:, -1])
+
+
+@pytest.mark.parametrize("inside, read", [
+    ("<svg-icon name=x></svg-icon>", ""), ("<video-js></video-js>", ""), ("<select-box>one</select-box>", "one"),
+    ("<svg viewBox='0 0 1 1'/>", ""), ("<svg/>", ""), ("<svg><text>drawn</text></svg>", ""), ("<script/src=a>var x</script>", ""),
+    ("<math><mi>x</mi><mo>=</mo><mn>2</mn></math>", "x=2"), ("<math/>", "")])
+def test_text_around_skipped_elements(tree, inside, read):
+    page = f"<article><p>{LONG}{inside} after</p><p>{LONG}</p></article>"
+    assert html_text.main_text(page, tree) == f"{LONG}{read} after".replace("  ", " ") + f"\n\n{LONG.strip()}"
+
+
 def test_archives_round_trip(spark):
     big, other = "<p>é</p>" * 40, "<p>x</p>" * 40
     rows = [(5, "http://a/ä b\r\nX: y", big), (3, None, big), (7, "http://c", big), (1, "http://d", "tiny"), (2, "http://e", "tiny"),
