@@ -92,6 +92,10 @@ FURNITURE = frozenset("aside button dialog fieldset footer form header menu nav"
 MARKS = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|form|header|menu|modal|nav\w*|newsletter|"
     r"notice|pagination|popup|promo\w*|related|replies|respond|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)(?=$|[\s_-])", re.I)
+#: Those that mark text by others or from other pages, however much it is, and those that also name the
+#: layout of a wrapper around the whole page, as in "has-sidebar".
+OTHERS = re.compile(r"(?:^|[\s_-])(?:comments?|disqus|related|replies|respond)(?=$|[\s_-])", re.I)
+LAYOUT = re.compile(r"(?:^|[\s_-])(?:ads?|banner|footer|form|header|menu|nav\w*|sidebar|toolbar|widget)(?=$|[\s_-])", re.I)
 _ATTRIBUTE = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
@@ -102,14 +106,48 @@ _MARKUP = re.compile(
     r"|<[!?/][^>]*>", re.I | re.S)
 
 
+def _furniture(marks: list[tuple[int, str]], blocks: list[tuple[int, float, bool, int]]) -> list[bool]:
+    """Whether each mark, ``(surrounding mark, kind)``, makes its text furniture.
+
+    A ``main`` element is never furniture.  An ``article`` is only inside ``fixed`` marks, or marks
+    that hold a small part of the page's text, as a sidebar with teasers does.  A ``layout`` mark
+    counts for nothing if it holds most of the text and no article stands outside all marks.
+    """
+    words, told = [0.0] * len(marks), [0.0] * len(marks)  # outside links; of these, in articles
+    for n, links, article, mark in blocks:
+        words[mark] += n * (1 - links)
+        told[mark] += n * (1 - links) * article
+    bare = [True]
+    for around, kind in marks[1:]:
+        bare.append(bare[around] and kind in ("main", "article"))
+    apart = any(t for t, b in zip(told, bare) if b)
+    for i in range(len(marks) - 1, 0, -1):
+        around, kind = marks[i]
+        if kind != "fixed":
+            words[around] += words[i]
+            told[around] += told[i]
+    furniture, closed = [False], [False]  # closed: to articles inside as well
+    for i, (around, kind) in enumerate(marks[1:], 1):
+        if kind in ("main", "article"):
+            closed.append(kind == "article" and closed[around])
+            furniture.append(closed[i])
+        else:
+            wraps = kind == "layout" and not apart and 2 * words[i] > words[0]
+            small = 4 * words[i] < words[0] or 4 * told[i] < told[0]
+            furniture.append(furniture[around] or not wraps)
+            closed.append(closed[around] or kind == "fixed" or small and not wraps)
+    return furniture
+
+
 def text_blocks(page: str) -> tuple[list[str], np.ndarray]:
     """Blocks of text in page order, and the features of each as in the labelled table."""
     texts: list[str] = []
-    rows: list[tuple[int, float, bool, bool]] = []
-    open_: list[tuple[str, bool, bool, bool]] = []  # element, inside link, article, furniture
+    rows: list[tuple[int, float, bool, int]] = []
+    open_: list[tuple[str, bool, bool, int]] = []  # element, inside link, article, number of the innermost mark
+    marks = [(0, "page")]
     parts: list[str] = []
     linked = 0
-    where = (False, False, False)
+    where = (False, False, 0)
 
     def end_block() -> None:
         nonlocal linked
@@ -149,20 +187,28 @@ def text_blocks(page: str) -> tuple[list[str], np.ndarray]:
                     last = max(i for i, e in enumerate(open_) if e[0] in same)
                     if not any(e[0] in ("ul", "ol", "table", "div") for e in open_[last:]):
                         del open_[last:]
-            link, article, furniture = open_[-1][1:] if open_ else (False, False, False)
+            link, article, mark = open_[-1][1:] if open_ else (False, False, 0)
             named = " ".join(v.strip("\"'") for v in _ATTRIBUTE.findall(attributes)) if attributes else ""
             article = article or name in ("article", "main")
-            # an article's own header holds its title
-            furniture = (furniture or name in FURNITURE and not (article and name == "header")
-                         or name not in ("html", "body", "article", "main") and bool(named) and bool(MARKS.search(named)))
-            open_.append((name, link or name == "a", article, furniture))
-        where = open_[-1][1:] if open_ else (False, False, False)
+            kind = ""
+            if name in ("article", "main"):
+                kind = name
+            elif name in FURNITURE and name != "form" and not (article and name == "header"):  # an article's own header holds its title
+                kind = "fixed"
+            elif name not in ("html", "body") and (name == "form" or named and MARKS.search(named)):
+                kind = "fixed" if OTHERS.search(named) else "layout" if name == "form" or LAYOUT.search(named) else "part"
+            if kind:
+                marks.append((mark, kind))
+                mark = len(marks) - 1
+            open_.append((name, link or name == "a", article, mark))
+        where = open_[-1][1:] if open_ else (False, False, 0)
     add(page[at:])
     end_block()
     own = np.array([r[:2] for r in rows], float).reshape(-1, 2)
     edge = np.zeros((1, 2))
-    marks = np.array([r[2:] for r in rows], float).reshape(-1, 2)
-    return texts, np.hstack([own, np.vstack([edge, own])[:-1], np.vstack([own, edge])[1:], marks]) if rows else np.zeros((0, 8))
+    furniture = _furniture(marks, rows)
+    around = np.array([(r[2], furniture[r[3]]) for r in rows], float).reshape(-1, 2)
+    return texts, np.hstack([own, np.vstack([edge, own])[:-1], np.vstack([own, edge])[1:], around]) if rows else np.zeros((0, 8))
 
 
 def train_tree(features: np.ndarray, labels: np.ndarray, depth: int = 6):

@@ -38,6 +38,19 @@ def test_text_around_skipped_elements(tree, inside, read):
     assert html_text.main_text(page, tree) == f"{LONG}{read} after".replace("  ", " ") + f"\n\n{LONG.strip()}"
 
 
+@pytest.mark.parametrize("start, end", [
+    ('<div class="content-sidebar-wrap">', "</div>"), ('<div class="has-sidebar">', "</div>"),
+    ('<form method="post" id="page">', "</form>"), ('<div class="cookies-accepted">', "</div>")])
+def test_wrappers_are_no_furniture(tree, start, end):
+    side = '<div class="sidebar"><article><p>A teaser of five words</p></article><p>Find us on the web</p></div>'
+    comments = f'<div id="comments"><article><p>{LONG * 9}</p></article></div>'
+    text = f"<h1>Title</h1><p>{LONG}</p><p>{LONG}</p>"
+    want = f"Title\n\n{LONG.strip()}\n\n{LONG.strip()}"
+    for element in ("article", "main", *(["div"] if "cookies" not in start else [])):
+        assert html_text.main_text(f"{start}<{element}>{text}</{element}>{side}{comments}{end}", tree) == want
+        assert html_text.main_text(f"{start}<{element}>{text}</{element}>{end}{side}{comments}", tree) == want
+
+
 def test_archives_round_trip(spark):
     big, other = "<p>é</p>" * 40, "<p>x</p>" * 40
     rows = [(5, "http://a/ä b\r\nX: y", big), (3, None, big), (7, "http://c", big), (1, "http://d", "tiny"), (2, "http://e", "tiny"),
