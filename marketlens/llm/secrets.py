@@ -102,15 +102,25 @@ def with_secrets(docs: DataFrame, labelled: DataFrame | None = None) -> tuple[Da
     The first holds what the patterns find, leftmost and not overlapping within a
     kind, by start and then kind; the second adds tokens of 20 or more characters that
     ``labelled`` (``text``, ``random``; made by rule if not given) teaches to tell from
-    identifiers, unless they overlap a span of the first.  A null text is empty.
+    identifiers, unless a span of the first covers them.  Where one covers a part, the rest
+    decides, and the whole token is added beside it.  A null text is empty.
     """
     ratios = log_ratios(labelled if labelled is not None else samples(docs.sparkSession))
     base, added = free_name(docs, "base_spans"), free_name(docs, "spans")
     text = F.coalesce("text", F.lit(""))
     found = docs.withColumn(base, F.array_sort(F.concat(*[_found(text, k, i, p, g, n) for i, (k, p, g, n) in enumerate(PATTERNS)])))
     tokens = _found(text, "random", len(PATTERNS), f"[{ALPHABET.replace('-', '')}-]{{{JUDGED_FROM},}}", 0, JUDGED_FROM)
-    kept = F.filter(tokens, lambda t: ~F.exists(F.col(base), lambda s: (s["start"] < t["stop"]) & (t["start"] < s["stop"]))
-                    & _looks_random(F.substring(text, t["start"] + 1, t["stop"] - t["start"]), ratios))
+    # the start of an assigned name, as in db_password=..., is no part of a key
+    known = "|".join([rf"[\w-]{{0,{JUDGED_FROM - 1}}}(?:{ASSIGN})", *(f"(?:{p})" for _, p, *_ in PATTERNS[1:])])
+
+    def new(t: Column) -> Column:
+        token = F.substring(text, t["start"] + 1, t["stop"] - t["start"])
+        covered = F.exists(F.col(base), lambda s: (s["start"] <= t["start"]) & (t["stop"] <= s["stop"]))
+        meets = F.exists(F.col(base), lambda s: (s["start"] < t["stop"]) & (t["start"] < s["stop"]))
+        judged = F.when(meets, F.regexp_replace(token, known, "")).otherwise(token)
+        return ~covered & (F.length(judged) > 1) & _looks_random(judged, ratios)
+
+    kept = F.filter(tokens, new)
     return found.withColumn(added, F.array_sort(F.concat(F.col(base), kept))), base, added
 
 
