@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import functools
 import os
-import re
+import struct
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -19,8 +19,10 @@ from tokenizers import Tokenizer
 REMEMBERED = 1_200_000
 
 _NUL = "\0"
-#: White space that does not stand alone between two words, or characters that split differently by library.
-_UNUSUAL = re.compile(r"\s\s|\s\Z|[\0\x1c-\x1f\x85]")
+#: Characters that the library and Python do not both take for white space, and the mark above.
+_UNUSUAL = "\0\x1c\x1d\x1e\x1f\x85"
+#: Marks that both kinds of vocabulary keep apart from the letters and digits before them.
+_PUNCTUATION = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
 
 
 def vocabulary(name: str, folder: str | None = None) -> str:
@@ -42,29 +44,46 @@ class TextEncoder(dict):
         joined, apart = self._ids("an ox"), self._ids("an")
         self.blanks_dropped = joined == apart + self._ids("ox")
         self.blanks_lead = joined == apart + self._ids(" ox")
+        self.case_dropped = self._ids("AN") == apart
 
     def _ids(self, text: str) -> list[int]:
         return self.tokenizer.encode(text, add_special_tokens=False).ids
 
-    def __missing__(self, unit: str) -> bytes:
-        ids = self[unit] = np.array(self._ids(unit), "<u4").tobytes()
-        return ids
+    def _learn(self, units: set[str]) -> None:
+        """Remember the ids of all ``units``.  Punctuation after a word has ids of its own, and many
+        words differ in it alone, so the library gets only what is left of them, all at once."""
+        if len(self) > REMEMBERED:
+            self.clear()
+        unseen = {}
+        for unit in units:
+            if unit not in self:
+                word = unit.rstrip(_PUNCTUATION)
+                if not word[-1:].isalnum():
+                    word = unit
+                end = unit[len(word):]
+                unseen[unit] = word.lower() if self.case_dropped and word.isascii() else word, end
+        parts = [p for p in {p for both in unseen.values() for p in both} if p not in self]
+        for part, found in zip(parts, self.tokenizer.encode_batch_fast(parts, add_special_tokens=False)):
+            self[part] = struct.pack(f"<{len(found.ids)}I", *found.ids)
+        for unit, (word, end) in unseen.items():
+            self[unit] = self[word] + self[end]
 
     def encode(self, text: str | None) -> bytes:
         if not text:
             return b""
-        if len(self) > REMEMBERED:
-            self.clear()
-        if _UNUSUAL.search(text) or not (self.blanks_dropped or self.blanks_lead):
+        units = text.split()
+        # a blank that does not stand alone between two words has ids of its own, unless blanks have none
+        single = self.blanks_dropped or self.blanks_lead and sum(map(len, units)) + len(units) - 1 == len(text)
+        if not single or any(c in text for c in _UNUSUAL):
             return np.array(self._ids(text), "<u4").tobytes()
-        if self.blanks_dropped:
-            units = text.split()
-        else:  # a blank belongs to the word after it, a line break stands alone
+        if not self.blanks_dropped:  # a blank belongs to the word after it, a line break stands alone
             units = text.replace(" ", _NUL + " ").replace("\n", "\0\n\0").split(_NUL)
+        self._learn(set(units))
         return b"".join(map(self.__getitem__, units))
 
 
 @functools.lru_cache(maxsize=2)
 def encoder(path: str) -> TextEncoder:
-    """One encoder per worker and vocabulary, kept between tasks."""
+    """One encoder per worker and vocabulary, kept between tasks; a task has one core, so the library gets one thread."""
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     return TextEncoder(path)
