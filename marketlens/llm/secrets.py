@@ -10,6 +10,7 @@ as Spark SQL expressions.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +27,9 @@ JUDGED_FROM = 20
 #: Mean log-likelihood ratio per character from which a token counts as random.
 RATIO = 0.5
 MASK = "[secret]"
+MATCHES = "array<struct<start:int,order:int,stop:int,kind:string,text:string>>"
+#: Matches that are counted through one by one.
+BLOCK = 64
 #: Parts of the ordinary identifiers that the default samples are made of.
 PARTS = ("user name account customer order item price total count index value data file path line table column row "
          "request response server client session message event time date start finish update create delete insert select "
@@ -67,24 +71,52 @@ def log_ratios(labelled: DataFrame) -> list[float]:
             for a in range(n) for b in range(n)]
 
 
+def _running(values: Column, add: Callable[[Column, Column], Column]) -> Column:
+    """Totals of the values up to and with each one, by ``add``; values are not negative.
+
+    Blocks keep the arrays short that grow value by value, so the time stays in proportion
+    even for texts with hundreds of thousands of matches.
+    """
+    def totals(numbers: Column, first: Column) -> Column:
+        grown = F.aggregate(numbers, F.array(first), lambda sofar, v: F.concat(sofar, F.array(add(F.element_at(sofar, -1), v))))
+        return F.slice(grown, 2, F.size(numbers))
+
+    def over(blocks: Column) -> Column:
+        whole = F.transform(blocks, lambda b: F.aggregate(b, F.lit(0), add))
+        before = F.concat(F.array(F.lit(0)), totals(whole, F.lit(0)))
+        return F.flatten(F.zip_with(blocks, F.slice(before, 1, F.size(blocks)), totals))
+
+    def cut(numbers: Column) -> Column:
+        starts = F.sequence(F.lit(0), F.floor((F.size(numbers) - 1) / BLOCK).cast("int"))
+        return F.transform(starts, lambda b: F.slice(numbers, b * BLOCK + 1, BLOCK))
+    return F.when(F.size(values) > 0, _once(_once(values, cut), over)).otherwise(F.array().cast("array<int>"))
+
+
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` worked out a single time."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
 def _found(text: Column, kind: str, order: int, pattern: str, group: int, least: int) -> Column:
     """Spans of the matches whose ``group`` has ``least`` characters; positions count code points."""
     regex = F.lit(pattern)
     whole = F.regexp_extract_all(text, regex, F.lit(0))
     value = F.regexp_extract_all(text, regex, F.lit(group)) if group else whole
     # the text between matches says where each one lies
-    steps = F.zip_with(F.arrays_zip(whole.alias("whole"), value.alias("value")), F.split(text, pattern, -1),
-                       lambda m, gap: F.struct(F.length(gap).alias("gap"), F.length(m["whole"]).alias("n"), F.length(m["value"]).alias("value")))
-    none = F.array().cast("array<struct<start:int,order:int,stop:int,kind:string>>")
-    spans = F.aggregate(
-        F.filter(steps, lambda s: s["n"].isNotNull()), F.struct(F.lit(0).alias("at"), none.alias("spans")),
-        lambda acc, s: F.struct(
-            (acc["at"] + s["gap"] + s["n"]).alias("at"),
-            F.when(s["value"] >= least, F.concat(acc["spans"], F.array(F.struct(
-                (acc["at"] + s["gap"]).alias("start"), F.lit(order).alias("order"),
-                (acc["at"] + s["gap"] + s["n"]).alias("stop"), F.lit(kind).alias("kind"))))).otherwise(acc["spans"]).alias("spans")),
-        lambda acc: acc["spans"])
-    return F.when(text.rlike(pattern), spans).otherwise(none)
+    steps = F.filter(F.zip_with(F.arrays_zip(whole.alias("whole"), value.alias("value")), F.split(text, pattern, -1), lambda m, gap: F.struct(
+        (F.length(gap) + F.length(m["whole"])).alias("step"), F.length(m["whole"]).alias("n"), F.length(m["value"]).alias("value"), m["whole"].alias("text"))),
+        lambda s: s["n"].isNotNull())
+
+    def spans(steps: Column) -> Column:
+        placed = F.zip_with(steps, _running(F.transform(steps, lambda s: s["step"]), lambda a, b: a + b), lambda s, stop: F.struct(
+            (stop - s["n"]).alias("start"), F.lit(order).alias("order"), stop.alias("stop"), F.lit(kind).alias("kind"), s["text"].alias("text"), s["value"].alias("value")))
+        return F.transform(F.filter(placed, lambda s: s["value"] >= least), lambda s: s.dropFields("value"))
+    return F.when(text.rlike(pattern), _once(steps, spans)).otherwise(F.array().cast(MATCHES))
+
+
+def _places(matches: Column) -> Column:
+    """Spans without the matched text."""
+    return F.transform(matches, lambda s: s.dropFields("text"))
 
 
 def _looks_random(token: Column, ratios: list[float]) -> Column:
@@ -108,20 +140,26 @@ def with_secrets(docs: DataFrame, labelled: DataFrame | None = None) -> tuple[Da
     ratios = log_ratios(labelled if labelled is not None else samples(docs.sparkSession))
     base, added = free_name(docs, "base_spans"), free_name(docs, "spans")
     text = F.coalesce("text", F.lit(""))
-    found = docs.withColumn(base, F.array_sort(F.concat(*[_found(text, k, i, p, g, n) for i, (k, p, g, n) in enumerate(PATTERNS)])))
+    found = docs.withColumn(base, F.array_sort(F.concat(*[_places(_found(text, k, i, p, g, n)) for i, (k, p, g, n) in enumerate(PATTERNS)])))
     tokens = _found(text, "random", len(PATTERNS), f"[{ALPHABET.replace('-', '')}-]{{{JUDGED_FROM},}}", 0, JUDGED_FROM)
     # the start of an assigned name, as in db_password=..., is no part of a key
-    known = "|".join([rf"[\w-]{{0,{JUDGED_FROM - 1}}}(?:{ASSIGN})", *(f"(?:{p})" for _, p, *_ in PATTERNS[1:])])
+    known = "|".join([rf"[\w-]{{0,{JUDGED_FROM - 1}}}(?:{ASSIGN[:-2]}{{{PATTERNS[0][3]},}}))", *(f"(?:{p})" for _, p, *_ in PATTERNS[1:])])
+
+    def new(spans: Column) -> Column:
+        """Tokens that no known span covers and that look random; ``spans`` has both kinds in order."""
+        ends = _running(F.transform(spans, lambda s: F.when(s["order"] < len(PATTERNS), s["stop"]).otherwise(0)), lambda a, b: F.greatest(a, b))
+        apart = F.filter(F.zip_with(spans, ends, lambda s, end: F.struct(s.alias("span"), end.alias("end"))),
+                         lambda s: (s["span"]["order"] == len(PATTERNS)) & (s["end"] < s["span"]["stop"]))
 
-    def new(t: Column) -> Column:
-        token = F.substring(text, t["start"] + 1, t["stop"] - t["start"])
-        covered = F.exists(F.col(base), lambda s: (s["start"] <= t["start"]) & (t["stop"] <= s["stop"]))
-        meets = F.exists(F.col(base), lambda s: (s["start"] < t["stop"]) & (t["start"] < s["stop"]))
-        judged = F.when(meets, F.regexp_replace(token, known, "")).otherwise(token)
-        return ~covered & (F.length(judged) > 1) & _looks_random(judged, ratios)
+        def random(s: Column) -> Column:
+            rest = F.regexp_replace(s["text"], known, "")
+            return (F.length(rest) > 1) & _looks_random(rest, ratios)
+        return F.filter(F.transform(apart, lambda s: s["span"]), random)
 
-    kept = F.filter(tokens, new)
-    return found.withColumn(added, F.array_sort(F.concat(F.col(base), kept))), base, added
+    def with_known(tokens: Column) -> Column:
+        known_spans = F.transform(base, lambda s: s.withField("text", F.lit(None).cast("string")))
+        return F.when(F.size(tokens) > 0, _once(F.array_sort(F.concat(known_spans, tokens)), new)).otherwise(F.array().cast(MATCHES))
+    return found.withColumn(added, F.array_sort(F.concat(F.col(base), _places(_once(tokens, with_known))))), base, added
 
 
 def masked(docs: DataFrame) -> DataFrame:
@@ -130,14 +168,15 @@ def masked(docs: DataFrame) -> DataFrame:
     Texts without secrets, null ones included, stay as they are.
     """
     found, _, spans = with_secrets(docs)
-    text = F.col("text")
-    parts = F.aggregate(
-        spans, F.struct(F.lit(0).alias("at"), F.lit("").alias("text")),
-        lambda acc, s: F.struct(
-            F.greatest(acc["at"], s["stop"]).alias("at"),
-            F.when(s["start"] >= acc["at"], F.concat(acc["text"], F.substring(text, acc["at"] + 1, s["start"] - acc["at"]), F.lit(MASK)))
-            .otherwise(acc["text"]).alias("text")),
-        lambda acc: F.concat(acc["text"], F.substring(text, acc["at"] + 1, F.length(text))))
+    text, spans = F.col("text"), F.col(spans)
+    ends = F.concat(F.array(F.lit(0)), _running(F.transform(spans, lambda s: s["stop"]), lambda a, b: F.greatest(a, b)))
+
+    def without(characters: Column) -> Column:
+        def kept(start: Column, stop: Column) -> Column:
+            return F.array_join(F.slice(characters, start + 1, stop - start), "")
+        return F.array_join(F.zip_with(spans, ends, lambda s, end: F.when(s.isNull(), kept(end, F.size(characters)))
+                                       .when(s["start"] >= end, F.concat(kept(end, s["start"]), F.lit(MASK))).otherwise("")), "")
+    parts = _once(F.split(text, ""), without)
     result = found.withColumn("text", F.when(F.size(spans) > 0, parts).otherwise(text))
     if "n_chars" in docs.columns:
         result = result.withColumn("n_chars", F.when(F.size(spans) > 0, F.length("text").cast("long")).otherwise(F.col("n_chars")))
