@@ -135,8 +135,8 @@ def import_log_lines(lines: DataFrame, col: str = "line", sep: str = "\t",
     lines' cells and a one-row count of malformed lines.
     """
     fields = F.split(F.col(col), sep, -1)
-    millis = F.element_at(fields, 4)
-    good = (F.size(fields) == 4) & millis.rlike(r"^-?[0-9]+$") & millis.try_cast("long").isNotNull()
+    millis = F.get(fields, F.lit(3))
+    good = (F.size(fields) == 4) & F.coalesce(millis.rlike(r"^-?[0-9]+$"), F.lit(False)) & millis.try_cast("long").isNotNull()
     parsed = lines.select(good.alias("good"), fields.alias("f"))
     cells = parsed.where("good").select(
         F.concat(F.element_at("f", key_field), F.lit(":"),
