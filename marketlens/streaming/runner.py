@@ -16,6 +16,7 @@ grow with the number of batches.
 
 from __future__ import annotations
 
+import datetime as dt
 import re
 import time
 import uuid
@@ -87,10 +88,11 @@ def attempt_path(path: str, batch_id: int, prefix: str = "") -> str:
     return f"{path}/batch_id={batch_id}/attempt={prefix}{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
 
-def write_batch(df: DataFrame, path: str, batch_id: int, fmt: str = "parquet", prefix: str = "") -> str:
+def write_batch(df: DataFrame, path: str, batch_id: int, fmt: str = "parquet", prefix: str = "",
+                partition_by: Sequence[str] = ()) -> str:
     """Write one batch to a new attempt folder, and return that."""
     folder = attempt_path(path, batch_id, prefix)
-    df.write.mode("errorifexists").format(fmt).save(folder)
+    df.write.mode("errorifexists").format(fmt).save(folder, partitionBy=list(partition_by) or None)
     return folder
 
 
@@ -141,7 +143,7 @@ def _remove(spark: SparkSession, folder: str) -> None:
 
 
 def batch_writer(path: str, fmt: str = "parquet", merge: Callable[[DataFrame], DataFrame] | None = None,
-                 every: int | None = None) -> Callable[[DataFrame, int], None]:
+                 every: int | None = None, partition_by: Sequence[str] = ()) -> Callable[[DataFrame, int], None]:
     """``foreachBatch`` function writing each batch to a fresh attempt folder.
 
     ``merge`` turns rows of several batches (with ``batch_id``) into rows that can stand
@@ -156,10 +158,10 @@ def batch_writer(path: str, fmt: str = "parquet", merge: Callable[[DataFrame], D
         spark = batch.sparkSession
         if merge and batch_id and batch_id % every == 0:
             table = merge(read_batches(spark, path, before=batch_id))
-            made.append((batch_id - 1, write_batch(table, path, batch_id - 1, fmt, MERGED)))
+            made.append((batch_id - 1, write_batch(table, path, batch_id - 1, fmt, MERGED, partition_by)))
             if batch_id - 1 not in merges:
                 merges.append(batch_id - 1)
-        made.append((batch_id, write_batch(batch, path, batch_id, fmt)))
+        made.append((batch_id, write_batch(batch, path, batch_id, fmt, partition_by=partition_by)))
         for old in [m for m in made if len(merges) > 1 and m[0] < merges[-2]]:
             _remove(spark, old[1])
             made.remove(old)
@@ -173,9 +175,17 @@ def latest_rows(batches: DataFrame, keys: Sequence[str]) -> DataFrame:
     return batches.groupBy(*keys).agg(best).select(*keys, *[F.col(f"__r.{c}").alias(c) for c in cols])
 
 
-def last_batch(batches: DataFrame) -> DataFrame:
-    """The rows of the newest batch, for streams whose every batch is the whole result."""
-    return batches.where(F.col("batch_id") == batches.agg(F.max("batch_id")).scalar()).drop("batch_id")
+def new_and_earlier(spark: SparkSession, path: str, batch_id: int, schema: str, reach: int = 0) -> tuple[DataFrame, DataFrame]:
+    """The rows of a batch, and those of earlier batches within ``reach`` days of any of them.
+
+    For tables partitioned by ``day``: only the folders of those days are read, so what a
+    batch costs follows the batch, and a row finds its partners however late it arrives.
+    """
+    rows = read_batches(spark, path, schema)
+    new = rows.where(F.col("batch_id") == batch_id)
+    days = [r.day for r in new.select("day").where("day is not null").distinct().collect()]  # one per day
+    near = {day + dt.timedelta(shift) for day in days for shift in range(-reach, reach + 1)}
+    return new, rows.where((F.col("batch_id") < batch_id) & F.col("day").isin(sorted(near)))
 
 
 def upsert_run(df: DataFrame, keys: Sequence[str], name: str, checkpoint: str | None = None,
@@ -199,14 +209,17 @@ def append_run(df: DataFrame, name: str, checkpoint: str | None = None,
     return spark.read.schema(df.schema).parquet(out)
 
 
-def complete_run(df: DataFrame, name: str, checkpoint: str | None = None, out: str | None = None) -> DataFrame:
-    """Run an aggregation in complete mode and return its whole result after the last batch.
+def merged_run(df: DataFrame, build: Callable[[DataFrame], DataFrame], merge: Callable[[DataFrame], DataFrame], name: str,
+               checkpoint: str | None = None, out: str | None = None) -> DataFrame:
+    """Aggregate each micro-batch alone with ``build``, and put the parts together with ``merge``.
 
-    For results whose rows can merge when late input arrives, such as sessions.
+    For aggregates whose parts can be merged: no state is kept between batches, a batch
+    costs what its own rows cost, and every row counts however late it arrives.
     """
     spark = df.sparkSession
-    out = out or scratch_path(spark, f"{name}-table")
-    start(df, checkpoint or scratch_path(spark, f"{name}-checkpoint"), mode="complete",
-          foreach_batch=batch_writer(out, merge=last_batch))
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields)
-    return last_batch(read_batches(spark, out, schema))
+    out = out or scratch_path(spark, f"{name}-parts")
+    write = batch_writer(out, merge=merge)
+    start(df, checkpoint or scratch_path(spark, f"{name}-checkpoint"),
+          foreach_batch=lambda batch, batch_id: write(build(batch), batch_id))
+    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in build(df).schema.fields)
+    return merge(read_batches(spark, out, schema))

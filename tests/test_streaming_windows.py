@@ -125,9 +125,40 @@ def test_rolling_aggregates_follow_event_time_however_late_rows_arrive(spark, sm
 
 
 def test_sessions_merge_when_a_late_view_bridges_them(spark, small, duck_small):
-    from marketlens.streaming import runner
     stream = _with_late_slice(spark, small, "user_view", "view_time", 48)
-    assert_matches_sql(runner.complete_run(windows.view_sessions(stream), "late-sessions"), duck_small, windows.SESSIONS_SQL)
+    assert_matches_sql(windows.view_sessions(stream), duck_small, windows.SESSIONS_SQL)
+
+
+@pytest.mark.parametrize("job,sql", CASES[:5] + CASES[8:11], ids=[x[0].__name__ for x in CASES[:5] + CASES[8:11]])
+def test_files_in_any_order_change_nothing(spark, odd, duck_odd, monkeypatch, job, sql):
+    from marketlens.sources.tables import stream_table
+    from tests.streams import stage
+    root = None
+    for name in ("user_pay", "user_view", "pay_topic"):
+        root = stage(spark, odd, name, 4, root=root)
+    monkeypatch.setattr(windows, "stream_table", lambda spark, base, name: stream_table(spark, base, name, 1))
+    assert_matches_sql(job(spark, root), duck_odd, sql)
+
+
+def test_counts_are_told_while_the_session_is_open(spark):
+    import datetime as dt
+    import os
+
+    from marketlens.session import scratch_path
+    from marketlens.streaming import runner
+    start, landing, out = dt.datetime(2016, 3, 1, 10, 5), scratch_path(spark, "early"), scratch_path(spark, "early-out")
+    told = []
+    # views made up for the test; minutes after the start, by arrival.  User 2 only moves event time on
+    for i, minutes in enumerate([[(1, 0), (1, 8)], [(2, 30)], [(1, 25)], [(2, 120)]]):
+        rows = [(user, 3, start + dt.timedelta(minutes=m)) for user, m in minutes]
+        spark.createDataFrame(rows, "user_id long, shop_id long, view_time timestamp").coalesce(1).write.parquet(f"{landing}/p{i}")
+        for f in os.listdir(f"{landing}/p{i}"):
+            os.utime(f"{landing}/p{i}/{f}", (1_700_000_000 + 10 * i,) * 2)
+        views = spark.readStream.schema("user_id long, shop_id long, view_time timestamp").parquet(f"{landing}/*")
+        counts = runner.append_run(windows.due_counts(views), "early", f"{out}-checkpoint", out).where("user_id = 1")
+        told.append(sorted((int((r.as_of - start).total_seconds() // 60), r.kind, r.views) for r in counts.collect()))
+    assert told[1] == [(5, "early", 1), (15, "early", 2)]  # the session is still open
+    assert told[3] == [(5, "early", 1), (15, "early", 2), (25, "early", 2), (35, "early", 3), (45, "early", 3), (55, "final", 3)]
 
 
 def test_hourly_counts_take_late_payments(spark, small, duck_small):
