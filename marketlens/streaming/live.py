@@ -4,11 +4,9 @@ The topic is read as a stream of records with Kafka's columns (key, value,
 topic, partition, offset, timestamp).  Here the source is a file stream; with
 a broker it is ``spark.readStream.format("kafka")`` and the rest is unchanged.
 
-Counting each (shop, event time) once is a ``dropDuplicates`` keyed by the
-pair, with a watermark on the event time so its state is evicted once no
-replay can arrive; records arrive at most ``LATENESS`` after their event time,
-so no valid record falls behind the watermark.  The dedup state is spread
-over the pairs, not held per shop, so the hot shop does not grow one state row.
+Each (shop, event time) is counted once, however late or often its records arrive: the
+pairs seen are stored by day, and a micro-batch looks for its own among those of the
+same days.  So nothing is kept in memory between batches.
 """
 
 from __future__ import annotations
@@ -22,8 +20,6 @@ from marketlens.sources.tables import read_table, stream_table
 from marketlens.sources.topic import encode_payment, malformed_records, with_decoded_payment
 from marketlens.streaming import runner
 
-LATENESS = "3 hours"
-
 
 def decoded(records: DataFrame) -> DataFrame:
     """Valid payments with their topic coordinates and arrival time."""
@@ -37,11 +33,29 @@ def quarantine(spark: SparkSession, records: DataFrame, out: str) -> DataFrame:
                              out=out, checkpoint=scratch_path(spark, "topic-quarantine-checkpoint"))
 
 
-def distinct_pair_counts(payments: DataFrame, key: str) -> DataFrame:
-    """Streaming count of distinct (shop, event time) per ``key``, update mode."""
-    return (payments.withWatermark("pay_time", LATENESS)
-            .dropDuplicates(["shop_id", "pay_time"])
-            .groupBy(key).agg(F.count(F.lit(1)).alias("trade_count")))
+def distinct_pair_counts(payments: DataFrame, key: str, folder: str) -> DataFrame:
+    """Distinct (shop, event time) per ``key``, kept up to date by a stream.
+
+    ``folder`` holds the pairs, the counts and the checkpoint; a later call with it goes on
+    where the last one stopped.
+    """
+    pairs = payments.select(*dict.fromkeys([key, "shop_id", "pay_time"]), F.to_date("pay_time").alias("day"))
+    schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in pairs.schema)
+
+    def total(counts: DataFrame) -> DataFrame:
+        return counts.groupBy(key).agg(F.sum("trade_count").alias("trade_count"))
+    keep = runner.batch_writer(f"{folder}/pairs", merge=lambda rows: rows.drop("batch_id").distinct(), partition_by=["day"])
+    add = runner.batch_writer(f"{folder}/counts", merge=total)
+
+    def count(batch: DataFrame, batch_id: int) -> None:
+        keep(batch.distinct(), batch_id)
+        new, earlier = runner.new_and_earlier(batch.sparkSession, f"{folder}/pairs", batch_id, schema)
+        unseen = new.join(earlier.select("shop_id", "pay_time"), ["shop_id", "pay_time"], "left_anti")
+        add(unseen.groupBy(key).agg(F.count("*").alias("trade_count")), batch_id)
+
+    runner.start(pairs, f"{folder}/checkpoint", foreach_batch=count)
+    kind = pairs.schema[key].dataType.simpleString()
+    return total(runner.read_batches(payments.sparkSession, f"{folder}/counts", f"{key} {kind}, trade_count long"))
 
 
 def latest_arrivals(arrivals: DataFrame) -> DataFrame:
@@ -71,11 +85,9 @@ def side_outputs_writer(quarantine_path: str, arrivals_path: str):
 def live_shop_counts(spark: SparkSession, records: DataFrame, name: str = "live-shop") -> DataFrame:
     """Per shop: distinct event times (replays count once) and the latest arrival.
 
-    One stateful query keeps the deduplicated counts; one stateless query
-    writes the quarantine and per-batch latest arrivals.
+    One query keeps the counts, another writes the quarantine and per-batch latest arrivals.
     """
-    counts = runner.upsert_run(distinct_pair_counts(decoded(records), "shop_id"), ["shop_id"],
-                               f"{name}-counts")
+    counts = distinct_pair_counts(decoded(records), "shop_id", scratch_path(spark, f"{name}-counts"))
     quarantine_path = scratch_path(spark, f"{name}-quarantine")
     arrivals_path = scratch_path(spark, f"{name}-arrivals")
     runner.start(records, scratch_path(spark, f"{name}-side-checkpoint"),
@@ -92,7 +104,7 @@ def live_city_counts(spark: SparkSession, records: DataFrame, shops: DataFrame,
     """Distinct (shop, event time) per city; unknown shops count under a null city."""
     cities = shops.select("shop_id", "city_name")
     payments = decoded(records).join(cities, "shop_id", "left")
-    return runner.upsert_run(distinct_pair_counts(payments, "city_name"), ["city_name"], f"{name}-counts")
+    return distinct_pair_counts(payments, "city_name", scratch_path(spark, f"{name}-counts"))
 
 
 def run_live_shop_counts(spark: SparkSession, base: str) -> DataFrame:

@@ -34,12 +34,11 @@ def test_live_on_odd_rows(spark, odd, duck_odd, job, sql):
 def test_live_counts_survive_restart_over_many_batches(spark, base, duck):
     import os
     import shutil
-    full = stage(spark, base, "pay_topic", 6, "timestamp")
+    full = stage(spark, base, "pay_topic", 6)  # in no order: most records are late
     landing = scratch_path(spark, "landing")
     os.makedirs(f"{landing}/pay_topic.parquet")
     files = sorted(f for f in os.listdir(f"{full}/pay_topic.parquet") if f.endswith(".parquet"))
-    out, ck = scratch_path(spark, "counts-out"), scratch_path(spark, "counts-ck")
-    from marketlens.streaming import runner
+    folder = scratch_path(spark, "counts")
     for i, chunk in enumerate((files[:3], files[3:])):
         for j, f in enumerate(chunk):
             target = f"{landing}/pay_topic.parquet/{f}"
@@ -47,9 +46,7 @@ def test_live_counts_survive_restart_over_many_batches(spark, base, duck):
             # files arrive one after another: the stream takes them in modification order
             stamp = 1_700_000_000 + 10 * (3 * i + j)
             os.utime(target, (stamp, stamp))
-        query = live.distinct_pair_counts(live.decoded(stream_table(spark, landing, "pay_topic", 1)), "shop_id")
-        runner.start(query, ck, mode="update", foreach_batch=runner.batch_writer(out))
-    got = runner.latest_rows(runner.read_batches(spark, out), ["shop_id"])
+        got = live.distinct_pair_counts(live.decoded(stream_table(spark, landing, "pay_topic", 1)), "shop_id", folder)
     want = live.TOPIC_DECODE + "SELECT shop_id, count(DISTINCT pay_time) AS trade_count FROM v GROUP BY shop_id"
     assert_matches_sql(got, duck, want)
 
