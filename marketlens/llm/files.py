@@ -10,6 +10,7 @@ from __future__ import annotations
 import uuid
 
 from pyarrow import fs
+from pyspark.sql import SparkSession
 
 
 def _store(path: str) -> tuple[fs.FileSystem, str]:
@@ -18,6 +19,12 @@ def _store(path: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(path) if "://" in path else (fs.LocalFileSystem(), path)
 
 
+def full_address(spark: SparkSession, folder: str) -> str:
+    """``folder`` with its store: Spark takes a path without one to lie on the cluster's default store, a task cannot know which."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(path).toString()
+
+
 def new_file(folder: str, suffix: str) -> str:
     """Path of a file that does not exist yet, in a folder that does."""
     store, path = _store(folder)

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from marketlens.llm.warc import read_pages
 
 #: Blocks labelled by hand: words, link share, words and link share of the block before and
-#: of the one after, inside an article, marked as furniture; last, 1 for main text.
+#: of the one after, inside an article, marked as furniture (half: as a group of links); last, 1 for main text.
 LABELLED = """
 6 0 0 0 120 0 1 0 1
 120 0 6 0 80 .02 1 0 1
@@ -78,6 +78,34 @@ LABELLED = """
 6 .2 4 1 0 0 0 0 0
 8 0 5 1 0 0 0 0 0
 9 .3 3 1 4 .5 0 0 0
+61 0 80 0 1 1 0 0 1
+60 0 60 0 1 1 0 0 1
+45 0 70 0 2 1 0 0 1
+35 0 50 0 1 1 0 0 1
+1 1 5 0 2 1 1 0 0
+3 1 60 0 2 1 1 0 0
+2 1 1 1 1 1 1 0 0
+2 1 3 1 2 1 1 0 0
+1 1 2 1 60 0 1 0 0
+4 1 2 1 90 0 1 0 0
+1 0 60 0 3 0 1 0 1
+1 0 40 0 0 0 1 0 1
+1 0 1 0 50 0 1 0 1
+1 0 80 0 1 0 1 0 1
+2 0 50 0 0 0 1 0 1
+1 0 0 0 70 0 1 0 1
+1 0 3 0 2 0 1 0 1
+1 0 15 0 12 0 1 0 1
+3 0 12 0 8 0 1 0 1
+30 0 60 0 60 0 1 .5 1
+55 .1 60 0 3 1 1 .5 1
+25 0 90 0 40 0 0 .5 1
+70 0 5 0 60 0 0 .5 1
+2 1 60 0 2 1 1 .5 0
+1 0 60 0 1 1 1 .5 0
+4 0 90 0 1 1 0 .5 0
+3 .5 2 1 50 0 0 .5 0
+8 0 50 0 1 0 0 .5 0
 """
 
 #: Elements that end the text block before them.
@@ -96,6 +124,8 @@ MARKS = re.compile(
 #: layout of a wrapper around the whole page, as in "has-sidebar".
 OTHERS = re.compile(r"(?:^|[\s_-])(?:comments?|disqus|related|replies|respond)(?=$|[\s_-])", re.I)
 LAYOUT = re.compile(r"(?:^|[\s_-])(?:ads?|banner|footer|form|header|menu|nav\w*|sidebar|toolbar|widget)(?=$|[\s_-])", re.I)
+#: Those that name a group of links or buttons; the same words also occur in names of text, as in "share-price".
+LINKS = re.compile(r"(?:^|[\s_-])(?:breadcrumbs?|pagination|share|sharing|social)(?=$|[\s_-])", re.I)
 _ATTRIBUTE = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
@@ -106,8 +136,8 @@ _MARKUP = re.compile(
     r"|<[!?/][^>]*>", re.I | re.S)
 
 
-def _furniture(marks: list[tuple[int, str]], blocks: list[tuple[int, float, bool, int]]) -> list[bool]:
-    """Whether each mark, ``(surrounding mark, kind)``, makes its text furniture.
+def _furniture(marks: list[tuple[int, str]], blocks: list[tuple[int, float, bool, int]]) -> list[float]:
+    """How far each mark, ``(surrounding mark, kind)``, makes its text furniture: 0, 1, or half for ``links``.
 
     A ``main`` element is never furniture.  An ``article`` is only inside ``fixed`` marks, or marks
     that hold a small part of the page's text, as a sidebar with teasers does.  A ``layout`` mark
@@ -126,15 +156,15 @@ def _furniture(marks: list[tuple[int, str]], blocks: list[tuple[int, float, bool
         if kind != "fixed":
             words[around] += words[i]
             told[around] += told[i]
-    furniture, closed = [False], [False]  # closed: to articles inside as well
+    furniture, closed = [0.0], [False]  # closed: to articles inside as well
     for i, (around, kind) in enumerate(marks[1:], 1):
         if kind in ("main", "article"):
             closed.append(kind == "article" and closed[around])
-            furniture.append(closed[i])
+            furniture.append(float(closed[i]))
         else:
             wraps = kind == "layout" and not apart and 2 * words[i] > words[0]
             small = 4 * words[i] < words[0] or 4 * told[i] < told[0]
-            furniture.append(furniture[around] or not wraps)
+            furniture.append(max(furniture[around], 0.5 if kind == "links" else float(not wraps)))
             closed.append(closed[around] or kind == "fixed" or small and not wraps)
     return furniture
 
@@ -196,7 +226,8 @@ def text_blocks(page: str) -> tuple[list[str], np.ndarray]:
             elif name in FURNITURE and name != "form" and not (article and name == "header"):  # an article's own header holds its title
                 kind = "fixed"
             elif name not in ("html", "body") and (name == "form" or named and MARKS.search(named)):
-                kind = "fixed" if OTHERS.search(named) else "layout" if name == "form" or LAYOUT.search(named) else "part"
+                kind = "fixed" if OTHERS.search(named) else "layout" if name == "form" or LAYOUT.search(named) else (
+                    "links" if LINKS.search(named) else "part")
             if kind:
                 marks.append((mark, kind))
                 mark = len(marks) - 1

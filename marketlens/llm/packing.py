@@ -30,7 +30,9 @@ WINDOW = 8_000_000
 NEARLY_FULL = 0.99
 #: Groups that merge into one at each level of the tree.
 FAN_IN = 8
-#: Underfull sequences that a group passes on; the fullest beyond them are final.
+#: Underfull sequences that a group passes on; the fullest beyond them are final.  That costs no room: two
+#: sequences over half full never fit together, and best-fit leaves a group at most one that is not,
+#: so a merge has at most FAN_IN sequences to place, for which the emptiest of each group are enough.
 PASSED_ON = 20_000
 
 

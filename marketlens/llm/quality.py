@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
+from marketlens.llm.rows import free_name
 from marketlens.sources.tables import read_table
 
 BUCKETS = 1 << 18
@@ -187,7 +188,9 @@ def held_out(doc_id: Column) -> Column:
 
 
 def with_scores(docs: DataFrame, model: Model, name: str = "score") -> DataFrame:
-    """``docs`` with the score of each whole text as a last column."""
+    """``docs`` with the score of each whole text as a last column; underscores are added to a ``name`` that is taken."""
+    name = free_name(docs, name)
+
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield batch.append_column(name, pa.array(model.scores(batch.column("text").to_pylist())))

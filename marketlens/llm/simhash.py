@@ -115,11 +115,11 @@ def grouped(docs: DataFrame, shingle: int = SHINGLE, radius: int = RADIUS) -> Da
     """
     found = stored(fingerprints(docs, shingle), "fingerprints")
     labels = component_labels(links(found, radius))
-    labelled = found.join(labels.withColumnRenamed("id", "fingerprint"), "fingerprint", "left").withColumn(
-        "component", F.coalesce("component", "fingerprint"))
     order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_key")
     # per fingerprint first, so that a large group of copies is one row before it meets the others
-    least = labelled.groupBy("fingerprint", "component").agg(F.min(order).alias("first"))
+    least = (found.groupBy("fingerprint").agg(F.min(order).alias("first"))
+             .join(labels.withColumnRenamed("id", "fingerprint"), "fingerprint", "left")
+             .withColumn("component", F.coalesce("component", "fingerprint")))
     first = least.groupBy("component").agg(F.min("first").alias("first"))
     return stored(found.join(least.select("fingerprint", "component").join(first, "component"), "fingerprint")
                   .select("doc_id", "row_key", "fingerprint", "first"), "simhash-groups")

@@ -101,6 +101,8 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int
     Other columns of ``docs`` are ignored.  Range partitioning spreads the
     documents evenly; a task holds one record batch of ids at a time.
     """
+    folder = files.full_address(docs.sparkSession, folder)
+
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode, part, writer, path = encoder(tokenizer), TaskContext.get().partitionId(), None, ""
         end = np.array([end_id], "<u4").tobytes()

@@ -134,6 +134,8 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
     is a response and the others revisit it.  A null ``html`` is an empty payload,
     other columns are ignored, an empty table writes no archive.
     """
+    folder = files.full_address(pages.sparkSession, folder)
+
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         writer, paths = None, []
         for batch in batches:

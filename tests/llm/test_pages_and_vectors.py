@@ -1,6 +1,7 @@
 """Web pages and embeddings, on small invented rows."""
 
 import hashlib
+import re
 
 import numpy as np
 import pytest
@@ -51,6 +52,28 @@ def test_wrappers_are_no_furniture(tree, start, end):
         assert html_text.main_text(f"{start}<{element}>{text}</{element}>{end}{side}{comments}", tree) == want
 
 
+def test_words_and_links_decide_where_marks_do_not(tree):
+    text, price = LONG.strip(), ("price " * 30).strip()
+    assert html_text.main_text(f"<div><h1>A title here</h1><p>{LONG}</p><p>{LONG}</p><a href=x>Home</a></div>", tree).endswith(f"{text}\n\n{text}")
+    assert html_text.main_text(f"<article><p>{LONG}</p><p class=share-price>{price}</p><p>{LONG}</p></article>", tree) == f"{text}\n\n{price}\n\n{text}"
+    links = "".join(f"<li><a href={i}>{name}</a>" for i, name in enumerate(("One", "Two more", "Three")))
+    assert html_text.main_text(f"<article><p>{LONG}</p><ul>{links}</ul><p>{LONG}</p></article>", tree) == f"{text}\n\n{text}"
+
+
+def test_pages_without_helpful_elements_or_names(spark, base, tree):
+    """At least 98% of the words that the page's own marks show to be main text are found without them, and few others."""
+    right = missed = wrong = 0
+    for row in spark.read.parquet(f"{base}/pages.parquet").select("html").dropna().collect():
+        want = set(html_text.main_text(row.html, tree).split("\n\n"))
+        plain = re.sub(r"<(/?)(article|main|nav|aside|header|footer|section|form)\b", r"<\1div", row.html)
+        plain = re.sub(r"""\s(class|id|role)=("[^"]*"|'[^']*'|[^\s>]+)""", "", plain)
+        got = set(html_text.main_text(plain, tree).split("\n\n"))
+        right += sum(len(t.split()) for t in want & got)
+        missed += sum(len(t.split()) for t in want - got)
+        wrong += sum(len(t.split()) for t in got - want)
+    assert missed < 0.02 * right and wrong < 0.1 * right
+
+
 def test_archives_round_trip(spark):
     big, other = "<p>é</p>" * 40, "<p>x</p>" * 40
     rows = [(5, "http://a/ä b\r\nX: y", big), (3, None, big), (7, "http://c", big), (1, "http://d", "tiny"), (2, "http://e", "tiny"),
