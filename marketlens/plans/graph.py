@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from marketlens.operators import graph
 from marketlens.operators.relational import previous_in_order
+from marketlens.session import scratch_path
 from marketlens.sources.tables import read_table
 
 HOT_SHOP = 17
@@ -30,7 +31,7 @@ def transitions(views: DataFrame) -> DataFrame:
 
 def co_visit_graph(views: DataFrame, shops: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Vertices (every known shop and every edge end; value = per_pay) and edges."""
-    edges = transitions(views)
+    edges = graph.stored(transitions(views), "co-visits")  # read several times by what follows
     vertices = graph.build(edges, shops.select(F.col("shop_id").alias("id"), F.col("per_pay").alias("value")))
     return vertices, edges
 
@@ -70,6 +71,35 @@ def run_subgraph_difference(spark: SparkSession, base: str) -> DataFrame:
     return e.select("src", "dst", "transitions")
 
 
+def refreshed(stored_graph: tuple[DataFrame, DataFrame], views: DataFrame, shops: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
+    """A stored graph brought up to date with new ``views`` alone, stored under ``folder``.
+
+    An edge in both graphs gets the sum of its transitions.  Earlier views are not read; what a
+    refresh costs follows the size of the graph and of the new views.
+    """
+    vertices, edges = graph.union(stored_graph, co_visit_graph(views, shops))
+    edges = edges.groupBy("src", "dst").agg(F.sum("transitions").alias("transitions"))
+    return store_graph((vertices, edges), folder)
+
+
+def store_graph(graph_: tuple[DataFrame, DataFrame], folder: str) -> tuple[DataFrame, DataFrame]:
+    """Write vertices and edges as two tables under ``folder`` and return what they hold."""
+    for table, name in zip(graph_, ("vertices", "edges")):
+        table.write.parquet(f"{folder}/{name}")
+    spark = graph_[0].sparkSession
+    return tuple(spark.read.schema(t.schema).parquet(f"{folder}/{n}") for t, n in zip(graph_, ("vertices", "edges")))
+
+
+def run_monthly_refresh(spark: SparkSession, base: str) -> DataFrame:
+    """The co-visit graph up to May, refreshed with the views of June: a row per vertex and outgoing edge."""
+    views, shops = read_table(spark, base, "user_view"), read_table(spark, base, "shop_info")
+    june = F.col("view_time") >= F.lit("2016-06-01").cast("timestamp")
+    before = store_graph(co_visit_graph(views.where(~june), shops), scratch_path(spark, "graph-may"))
+    vertices, edges = refreshed(before, views.where(june), shops, scratch_path(spark, "graph-june"))
+    return vertices.join(edges.withColumnRenamed("src", "id"), "id", "left").select(
+        F.col("id").alias("shop_id"), F.col("value").alias("per_pay"), "dst", F.coalesce("transitions", F.lit(0)).alias("transitions"))
+
+
 GRAPH_CTE = """
 WITH o AS (
   SELECT user_id, shop_id,
@@ -102,6 +132,12 @@ WHERE transitions >= 2 AND src IN (SELECT id FROM kept) AND dst IN (SELECT id FR
 """
 
 
+MONTHLY_REFRESH_SQL = GRAPH_CTE.replace("PARTITION BY user_id", "PARTITION BY user_id, view_time >= TIMESTAMPTZ '2016-06-01 00:00:00+00'") + """
+SELECT vx.id AS shop_id, vx.value AS per_pay, e.dst, coalesce(e.transitions, 0) AS transitions
+FROM vx LEFT JOIN e ON e.src = vx.id
+"""
+
+
 def _paths_sql(steps: int = 10) -> str:
     parts = [GRAPH_CTE, ", ec AS (SELECT src, dst, (100 + transitions - 1) // transitions AS cost FROM e)",
              ", d0 AS (SELECT 17::BIGINT AS id, 0::BIGINT AS d)"]

@@ -305,19 +305,20 @@ def run_kmeans(spark: SparkSession, base: str) -> DataFrame:
 
 # ---------------------------------------------------------------- factorisation
 
-def als_holdout(ratings: DataFrame, rank: int = 10, rounds: int = 10, reg: float = 0.01,
+def als_holdout(ratings: DataFrame, rank: int = 1, rounds: int = 10, reg: float = 0.01,
                 seed: int = 7) -> DataFrame:
     """Fit ALS on a hashed 80% of ratings and report RMSE on the other 20%.
 
     Holdout rows of users or films unseen in training are skipped; the
-    baseline predicts the training mean for the same rows.
+    baseline predicts the training mean for the same rows.  With so small a penalty
+    only a model of few, non-negative factors predicts new ratings better than the mean.
     """
     checkpoint_root(ratings.sparkSession)
     tagged = hash_split(ratings, ["user_id", "movie_id", "ts"], 0.2, seed)
     train = tagged.where(F.col("split") == "train")
     test = tagged.where(F.col("split") == "test")
     als = ALS(rank=rank, maxIter=rounds, regParam=reg, userCol="user_id", itemCol="movie_id",
-              ratingCol="rating", coldStartStrategy="drop", seed=seed)
+              ratingCol="rating", coldStartStrategy="drop", nonnegative=True, seed=seed)
     model = als.fit(train)
     mean = train.agg(F.avg("rating")).scalar()
     scored = model.transform(test)

@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType, StringType, StructField, StructType
 
 
 def read_delimited(spark: SparkSession, path: str, schema: str, sep: str = "::",
@@ -20,15 +21,12 @@ def read_season_files(spark: SparkSession, path: str, schema: str,
                       year_pattern: str = r"(\d{4})") -> DataFrame:
     """Season CSV files, each row tagged with the year in its file name.
 
-    Header and blank lines are dropped, a trailing ``*`` on names is removed
-    and blank numeric fields become 0.
+    Header lines, wherever they are, and blank lines are dropped, ``*`` is removed and
+    blank numeric fields become 0.
     """
-    df = (spark.read.schema(schema).option("header", "true").csv(path)
-          .withColumn("year", F.regexp_extract(F.col("_metadata.file_name"), year_pattern, 1).cast("int")))
-    first = df.columns[0]
-    df = df.where(F.col(first).isNotNull())
-    for name, dtype in df.dtypes:
-        if dtype == "string":
-            df = df.withColumn(name, F.regexp_replace(name, r"\*$", ""))
-    numeric = [n for n, t in df.dtypes if t in ("int", "bigint", "double", "float")]
-    return df.fillna(0, subset=numeric)
+    fields = StructType.fromDDL(schema).fields
+    lines = spark.read.schema(StructType([StructField(f.name, StringType()) for f in fields])).csv(path)
+    rows = lines.where(F.coalesce(F.col(fields[0].name) != fields[0].name, F.lit(False))).select(
+        *[F.replace(F.col(f.name), F.lit("*"), F.lit("")).cast(f.dataType).alias(f.name) for f in fields],
+        F.regexp_extract(F.col("_metadata.file_name"), year_pattern, 1).cast("int").alias("year"))
+    return rows.fillna(0, subset=[f.name for f in fields if isinstance(f.dataType, NumericType)])

@@ -10,6 +10,7 @@ CASES = [
     (graph.run_shop_paths, graph.SHOP_PATHS_SQL),
     (graph.run_components, graph.COMPONENTS_SQL),
     (graph.run_subgraph_difference, graph.SUBGRAPH_DIFFERENCE_SQL),
+    (graph.run_monthly_refresh, graph.MONTHLY_REFRESH_SQL),
 ]
 
 

@@ -105,7 +105,7 @@ def test_kmeans_laws(spark, base):
 def test_als_holdout_laws(spark, base):
     r = ml.run_als(spark, base).collect()[0]
     total = spark.read.parquet(f"{base}/ratings.parquet").count()
-    assert np.isfinite(r.rmse) and np.isfinite(r.baseline_rmse)
+    assert r.rmse < r.baseline_rmse and np.isfinite(r.baseline_rmse)
     assert 0.15 * total <= r.holdout_rows <= 0.25 * total
 
 
