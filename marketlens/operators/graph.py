@@ -150,6 +150,30 @@ def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
         "id", F.coalesce("component", "id").alias("component"))
 
 
+def visit_shares(vertices: DataFrame, edges: DataFrame, weight: str, follow: float = 0.85,
+                 settled: float = 1e-12) -> DataFrame:
+    """Share of its steps that an endless random walk spends at each vertex, as ``(id, score)``.
+
+    With probability ``follow`` the walk takes an edge that leaves its vertex, chosen by ``weight``; else,
+    and always where no edge leaves, it jumps to any vertex.  Rounds end when all scores
+    together change by less than ``settled``; each brings them closer by the factor ``follow`` at least.
+    """
+    n = vertices.count()
+    leaving = edges.groupBy("src").agg(F.sum(weight).alias("leaving"))
+    steps = stored(edges.join(leaving, "src").select("src", "dst", (follow * F.col(weight) / F.col("leaving")).alias("step")), "walk-steps")
+    scores = stored(vertices.select("id").join(leaving.withColumnRenamed("src", "id"), "id", "left").select(
+        "id", F.col("leaving").isNull().alias("stuck"), F.lit(1 / max(n, 1)).alias("score"), F.lit(1.0).alias("change")), "walk")
+    while True:
+        change, stuck = scores.agg(F.sum("change"), F.sum(F.when(F.col("stuck"), F.col("score")).otherwise(0.0))).first()
+        if not n or change < settled:
+            return scores.select("id", "score")
+        arriving = (steps.join(scores.select(F.col("id").alias("src"), "score"), "src")
+                    .groupBy(F.col("dst").alias("id")).agg(F.sum(F.col("score") * F.col("step")).alias("arriving")))
+        score = F.coalesce("arriving", F.lit(0.0)) + F.lit((1 - follow + follow * stuck) / n)
+        scores = stored(scores.join(arriving, "id", "left").select(
+            "id", "stuck", score.alias("score"), F.abs(score - F.col("score")).alias("change")), "walk")
+
+
 def update_edges(edges: DataFrame, values: DataFrame, on: list[str], column: str,
                  delta: str = "delta") -> DataFrame:
     """Add ``values[delta]`` to ``column`` of the edges matched on ``on`` (by

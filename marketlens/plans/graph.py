@@ -64,6 +64,12 @@ def run_components(spark: SparkSession, base: str) -> DataFrame:
     return graph.connected_components(v, e).select(F.col("id").alias("shop_id"), "component")
 
 
+def run_shop_rank(spark: SparkSession, base: str) -> DataFrame:
+    """How often a visitor who keeps following the co-visit graph arrives at each shop."""
+    v, e = _load(spark, base)
+    return graph.visit_shares(v, e, "transitions").withColumnRenamed("id", "shop_id")
+
+
 def run_subgraph_difference(spark: SparkSession, base: str) -> DataFrame:
     v, e = _load(spark, base)
     v, e = graph.difference(v, e, spark.createDataFrame([(HOT_SHOP,)], "id long"))
