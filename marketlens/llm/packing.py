@@ -11,6 +11,7 @@ sequences moves between tasks, never the documents.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -144,12 +145,13 @@ def pack(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, end_id: int
         finals.append(level.where("final"))
         underfull, node = level.where("not final"), None if node < FAN_IN else node // FAN_IN
     columns = ["doc_id", "piece", "start", "length", *outputs]
-    result = placed.where(full).select(*columns, F.col("bin").alias("sequence_id"), "offset")
-    for final in finals:
-        moved = final.select(F.col("members")[0]["bin"].alias("sequence_id"), F.inline("members"))
-        result = result.unionByName(placed.where(~full).join(moved, "bin").select(
-            *columns, "sequence_id", (F.col("offset") + F.col("base")).alias("offset")))
-    return result
+    kept = placed.where(full).select(*columns, F.col("bin").alias("sequence_id"), "offset")
+    if not finals:
+        return kept
+    # one small table says where all merged sequences went, so the pieces are read once more, not once a level
+    moved = reduce(DataFrame.unionByName, finals).select(F.col("members")[0]["bin"].alias("sequence_id"), F.inline("members"))
+    return kept.unionByName(placed.where(~full).join(moved, "bin").select(
+        *columns, "sequence_id", (F.col("offset") + F.col("base")).alias("offset")))
 
 
 def run_packing(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
