@@ -158,7 +158,9 @@ def run_history_build(spark: SparkSession, base: str) -> DataFrame:
 
 
 def run_history_lookup(spark: SparkSession, base: str) -> DataFrame:
-    history = run_history_build(spark, base)
+    """Bills of user 1 in March.  Row keys begin with the user, so only that user's payments are read."""
+    use_utc(spark)
+    history = build_history(read_table(spark, base, "user_pay").where(F.col("user_id") == 1))
     return lookup_history(history, read_table(spark, base, "shop_info"), 1,
                           dt.date(2016, 3, 1), dt.date(2016, 3, 31))
 

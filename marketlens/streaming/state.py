@@ -1,8 +1,8 @@
 """Keyed state across micro-batches and restarts.
 
 Built-in stateful operators (streaming ``groupBy`` aggregates) are used where
-they express the result.  Where output must follow each input row — a
-retract/insert change stream, the latest control value — the operator is
+they express the result.  Where output must follow each input row, as in a
+retract/insert change stream, the operator is
 ``applyInPandasWithState``: per key, Arrow batches in and out, state kept in
 the checkpointed state store.
 """
@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from marketlens.functions.text import whitespace_tokens
+from marketlens.operators.relational import latest_at_or_before
 from marketlens.session import scratch_path, use_utc
 from marketlens.sources.tables import stream_table
 from marketlens.streaming import runner
@@ -246,38 +247,34 @@ def click_totals(records: DataFrame, name: str = "click-totals") -> DataFrame:
 
 # ---------------------------------------------------------------- latest control value
 
-CONTROL_OUT = "partition int, offset long, shop_id long, control long"
-
-
-def _with_control(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    (shop_id,) = key
-    latest = state.get[0] if state.exists else 0
-    rows = pd.concat(list(batches), ignore_index=True)
-    rows["is_control"] = ~rows["is_data"].astype(bool)
-    rows = rows.sort_values(["timestamp", "is_control", "offset"], kind="stable")
-    out = []
-    for is_data, control, partition, offset in zip(rows["is_data"], rows["control"], rows["partition"],
-                                                  rows["offset"]):
-        if is_data:
-            out.append((partition, offset, shop_id, latest))
-        else:
-            latest = int(control)
-    state.update((latest,))
-    if out:
-        yield pd.DataFrame(out, columns=["partition", "offset", "shop_id", "control"])
-
-
-def attach_control(data: DataFrame, controls: DataFrame) -> DataFrame:
-    """Each data record with the latest control value of its shop, starting at 0.
-
-    ``data`` has (partition, offset, shop_id, timestamp); ``controls`` has
-    (shop_id, timestamp, control).  Both streams are merged into one tagged
-    stream; within a micro-batch a shop's rows are taken in arrival order,
-    data before controls at equal times.
+def control_values(data: DataFrame, controls: DataFrame, folder: str) -> DataFrame:
+    """Run both streams to their end: each data record with the latest control value sent before it to its shop.
+
+    ``data`` has (partition, offset, shop_id, timestamp); ``controls`` has (shop_id, timestamp, control).
+    A micro-batch is an as-of join of its own rows, which spreads a busy shop over time; a record that comes
+    before all controls of its batch gets the shop's last value of earlier batches, from a table
+    with a row per shop, or 0.  A record without a shop gets 0, and a control without a shop or value sets nothing.
+    Of controls sent to a shop at the same time the highest counts.  ``folder`` holds the tables and the
+    checkpoint; a later call with it goes on where the last one stopped.
     """
-    tagged = data.select("shop_id", "timestamp", F.lit(True).alias("is_data"),
-                         F.lit(None).cast("long").alias("control"), "partition", "offset").unionByName(
-        controls.select("shop_id", "timestamp", F.lit(False).alias("is_data"), F.col("control").cast("long"),
-                        F.lit(None).cast("int").alias("partition"), F.lit(None).cast("long").alias("offset")))
-    return tagged.groupBy("shop_id").applyInPandasWithState(
-        _with_control, CONTROL_OUT, "latest long", "append", GroupStateTimeout.NoTimeout)
+    spark = data.sparkSession
+    values, last = f"{folder}/values", f"{folder}/last-controls"
+    last_schema = "shop_id long, control long"
+    write_values = runner.batch_writer(values)
+    write_last = runner.batch_writer(last, merge=lambda rows: runner.latest_rows(rows, ["shop_id"]))
+    tagged = data.select("partition", "offset", "shop_id", "timestamp", F.lit(None).cast("long").alias("control"), F.lit(True).alias("is_data")).unionByName(
+        controls.dropna(subset=["shop_id", "timestamp", "control"]).select(
+            "shop_id", "timestamp", F.col("control").cast("long"), F.lit(False).alias("is_data")), allowMissingColumns=True)
+
+    def attach(batch: DataFrame, batch_id: int) -> None:
+        # a control holds from just after it was sent, so a record of the same moment does not see it
+        sent = batch.where("not is_data").select("shop_id", "control", F.timestamp_add("MICROSECOND", F.lit(1), "timestamp").alias("since"))
+        found = latest_at_or_before(batch.where("is_data").select("partition", "offset", "shop_id", "timestamp"),
+                                    sent, "shop_id", "timestamp", "since", ["control"], tie_break="control")
+        earlier = runner.latest_rows(runner.read_batches(spark, last, last_schema, before=batch_id), ["shop_id"])
+        write_values(found.join(earlier, "shop_id", "left").select(
+            "partition", "offset", "shop_id", F.coalesce("asof_control", "control", F.lit(0)).alias("control")), batch_id)
+        write_last(sent.groupBy("shop_id").agg(F.max(F.struct("since", "control"))["control"].alias("control")), batch_id)
+
+    runner.start(tagged, f"{folder}/checkpoint", foreach_batch=attach)
+    return runner.read_batches(spark, values, "partition int, offset long, shop_id long, control long").drop("batch_id")
