@@ -161,6 +161,27 @@ def test_counts_are_told_while_the_session_is_open(spark):
     assert told[3] == [(5, "early", 1), (15, "early", 2), (25, "early", 2), (35, "early", 3), (45, "early", 3), (55, "final", 3)]
 
 
+def test_users_share_the_state_of_live_counts(spark, small, monkeypatch):
+    from pyspark.sql import functions as F
+
+    from marketlens.session import scratch_path
+    from marketlens.sources.tables import stream_table
+    from marketlens.streaming import runner
+    monkeypatch.setattr(runner, "STATE_GROUPS", 4)
+    views = stream_table(spark, small, "user_view")
+    # a view made up for the test, long after the others, moves event time past the end of their sessions
+    last = scratch_path(spark, "last-view")
+    known = spark.read.parquet(f"{small}/user_view.parquet").select(views.columns)
+    known.unionByName(known.limit(1).withColumn("view_time", F.expr("timestamp '2030-01-01'"))).coalesce(1).write.parquet(last)
+    checkpoint, stream = scratch_path(spark, "shared-ck"), spark.readStream.schema(views.schema).parquet(f"{last}/*.parquet")
+    live = runner.append_run(windows.due_counts(stream), "shared", checkpoint)
+    cells = windows.activity_cells(known, "user_id", "view_time", F.lit(None).cast("int"))
+    assert known.select("user_id").distinct().count() > 4
+    ended = live.where("session_start < '2029-01-01'")
+    assert ended.exceptAll(windows.early_and_final(cells)).count() == windows.early_and_final(cells).exceptAll(ended).count() == 0
+    assert spark.read.format("statestore").load(checkpoint).count() <= 4
+
+
 def test_hourly_counts_take_late_payments(spark, small, duck_small):
     from marketlens.streaming import runner
     stream = _with_late_slice(spark, small, "user_pay", "pay_time", 48)
