@@ -182,6 +182,40 @@ def test_users_share_the_state_of_live_counts(spark, small, monkeypatch):
     assert spark.read.format("statestore").load(checkpoint).count() <= 4
 
 
+def _payments_in_two_files(spark, first, second):
+    """A stream of made-up payments that arrive in two batches."""
+    import os
+
+    from marketlens.session import scratch_path
+    landing, schema = scratch_path(spark, "made-up"), "user_id long, shop_id long, pay_time timestamp"
+    for i, rows in enumerate([first, second]):
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(f"{landing}/p{i}")
+        for f in os.listdir(f"{landing}/p{i}"):
+            os.utime(f"{landing}/p{i}/{f}", (1_700_000_000 + 10 * i,) * 2)
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(f"{landing}/*")
+
+
+@pytest.mark.parametrize("size,slide", [(60, 10), (60, 25), (10, 15)])
+def test_sliding_windows_store_a_payment_once(spark, monkeypatch, size, slide):
+    import datetime as dt
+
+    from marketlens.session import scratch_path
+    from marketlens.streaming import runner
+    rows = [(1, m % 2, dt.datetime(2016, 3, 1) + dt.timedelta(minutes=m)) for m in (0, 7, 9, 10, 60, 61, 200, 395)] + [(1, 0, None)]
+    stored = scratch_path(spark, "cells")
+    monkeypatch.setattr(runner, "scratch_path", lambda spark, name: f"{stored}/{name}")
+    found = windows.sliding_payment_windows(_payments_in_two_files(spark, rows[::2], rows[1::2]), size * 60, slide * 60, "made-up")
+    wanted = windows.payments_per_window(spark.createDataFrame(rows, "user_id long, shop_id long, pay_time timestamp"),
+                                         f"{size} minutes", f"{slide} minutes") if slide <= size else None
+    if wanted is None:  # between such windows are gaps
+        starts = {(s, dt.datetime(2016, 3, 1) + dt.timedelta(minutes=m // slide * slide)) for _, s, t in rows if t
+                  for m in [int((t - dt.datetime(2016, 3, 1)).total_seconds() // 60)] if m % slide < size}
+        assert {(r.shop_id, r.window_start) for r in found.collect()} == starts
+    else:
+        assert sorted(found.collect()) == sorted(wanted.collect())
+    assert spark.read.parquet(f"{stored}/made-up-parts").count() <= len(rows) - 1
+
+
 def test_hourly_counts_take_late_payments(spark, small, duck_small):
     from marketlens.streaming import runner
     stream = _with_late_slice(spark, small, "user_pay", "pay_time", 48)
