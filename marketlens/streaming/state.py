@@ -1,22 +1,14 @@
 """Keyed state across micro-batches and restarts.
 
 Built-in stateful operators (streaming ``groupBy`` aggregates) are used where
-they express the result.  Where output must follow each input row, as in a
-retract/insert change stream, the operator is
-``applyInPandasWithState``: per key, Arrow batches in and out, state kept in
-the checkpointed state store.
+they express the result.  Where output needs the state before a batch as well, as in a
+retract/insert change stream, the state is a table that each batch adds to.
 """
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from marketlens.functions.text import whitespace_tokens
 from marketlens.operators.relational import latest_at_or_before
@@ -24,10 +16,6 @@ from marketlens.session import scratch_path, use_utc
 from marketlens.sources.tables import stream_table
 from marketlens.streaming import runner
 
-# The per-key functions below run in Python workers.  They are shipped by
-# value with the query, so executors need pandas but not this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 # ---------------------------------------------------------------- running aggregates in event order
 
 def _in_event_order(events: DataFrame) -> DataFrame:
@@ -96,27 +84,33 @@ FROM e WINDOW w AS (PARTITION BY user_id ORDER BY n ROWS UNBOUNDED PRECEDING)
 
 # ---------------------------------------------------------------- change stream
 
-CHANGE_OUT = "user_id long, payments long, is_insert boolean, version long"
+CHANGES = "user_id long, payments long, is_insert boolean, version long"
 
 
-def _changes(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    (user_id,) = key
-    added = sum(len(b) for b in batches)
-    old, version = state.get if state.exists else (0, 0)
-    new = old + added
-    rows = []
-    if old > 0:
-        rows.append((user_id, old, False, version + 1))
-    rows.append((user_id, new, True, version + 1))
-    state.update((new, version + 1))
-    yield pd.DataFrame(rows, columns=["user_id", "payments", "is_insert", "version"])
+def payment_changelog(pay: DataFrame, folder: str) -> DataFrame:
+    """Per user, each change as a retraction of the old count then the new count; ``version`` numbers a user's changes.
+
+    A micro-batch is first counted by user and then compared with the counts before it, which a
+    table keeps.  ``folder`` holds that, the changes and the checkpoint; a later call with it
+    goes on where the last one stopped.
+    """
+    spark, counts, changes = pay.sparkSession, f"{folder}/counts", f"{folder}/changes"
+    keep = runner.batch_writer(counts, merge=lambda parts: parts.groupBy("user_id").agg(
+        F.sum("payments").alias("payments"), F.sum("version").alias("version")))
 
+    def write(batch: DataFrame, batch_id: int) -> None:
+        keep(batch.groupBy("user_id").agg(F.count("*").alias("payments"), F.lit(1).cast("long").alias("version")), batch_id)
+        added = F.col("batch_id") == batch_id
+        users = runner.read_batches(spark, counts, "user_id long, payments long, version long").groupBy("user_id").agg(
+            F.sum(F.when(added, 0).otherwise(F.col("payments"))).alias("old"), F.sum("payments").alias("new"),
+            F.sum("version").alias("version"), F.max(added).alias("changed")).where("changed")
+        change = F.explode(F.array(F.struct(F.col("old").alias("payments"), F.lit(False).alias("is_insert")),
+                                   F.struct(F.col("new").alias("payments"), F.lit(True).alias("is_insert"))))
+        runner.write_batch(users.select("user_id", change.alias("c"), "version").select("user_id", "c.*", "version")
+                           .where("payments > 0"), changes, batch_id)
 
-def payment_changelog(pay: DataFrame) -> DataFrame:
-    """Per user, each change as a retraction of the old count then the new count."""
-    return (pay.select("user_id").groupBy("user_id")
-            .applyInPandasWithState(_changes, CHANGE_OUT, "payments long, version long", "append",
-                                    GroupStateTimeout.NoTimeout))
+    runner.start(pay.select("user_id"), f"{folder}/checkpoint", foreach_batch=write, stateful=False)
+    return runner.read_batches(spark, changes, CHANGES).drop("batch_id")
 
 
 def net_of_changes(changes: DataFrame) -> DataFrame:
@@ -127,8 +121,7 @@ def net_of_changes(changes: DataFrame) -> DataFrame:
 
 
 def run_changelog(spark: SparkSession, base: str) -> DataFrame:
-    changes = runner.append_run(payment_changelog(stream_table(spark, base, "user_pay")), "payment-changes")
-    return net_of_changes(changes)
+    return net_of_changes(payment_changelog(stream_table(spark, base, "user_pay"), scratch_path(spark, "payment-changes")))
 
 
 CHANGELOG_SQL = "SELECT user_id, count(*) AS payments FROM user_pay GROUP BY user_id"

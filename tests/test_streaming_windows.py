@@ -195,6 +195,15 @@ def _payments_in_two_files(spark, first, second):
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(f"{landing}/*")
 
 
+def test_a_change_retracts_the_old_count(spark):
+    from marketlens.session import scratch_path
+    stream = _payments_in_two_files(spark, [(1, 5, None), (1, 5, None), (None, 5, None)], [(1, 5, None), (2, 5, None), (None, 5, None)])
+    changes = state.payment_changelog(stream, scratch_path(spark, "changes"))
+    assert {tuple(r) for r in changes.collect()} == {
+        (1, 2, True, 1), (None, 1, True, 1), (1, 2, False, 2), (1, 3, True, 2), (2, 1, True, 1), (None, 1, False, 2), (None, 2, True, 2)}
+    assert {tuple(r) for r in state.net_of_changes(changes).collect()} == {(1, 3), (2, 1), (None, 2)}
+
+
 @pytest.mark.parametrize("size,slide", [(60, 10), (60, 25), (10, 15)])
 def test_sliding_windows_store_a_payment_once(spark, monkeypatch, size, slide):
     import datetime as dt
