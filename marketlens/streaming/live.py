@@ -53,7 +53,7 @@ def distinct_pair_counts(payments: DataFrame, key: str, folder: str) -> DataFram
         unseen = new.join(earlier.select("shop_id", "pay_time"), ["shop_id", "pay_time"], "left_anti")
         add(unseen.groupBy(key).agg(F.count("*").alias("trade_count")), batch_id)
 
-    runner.start(pairs, f"{folder}/checkpoint", foreach_batch=count)
+    runner.start(pairs, f"{folder}/checkpoint", foreach_batch=count, stateful=False)
     kind = pairs.schema[key].dataType.simpleString()
     return total(runner.read_batches(payments.sparkSession, f"{folder}/counts", f"{key} {kind}, trade_count long"))
 

@@ -225,6 +225,22 @@ def test_sliding_windows_store_a_payment_once(spark, monkeypatch, size, slide):
     assert spark.read.parquet(f"{stored}/made-up-parts").count() <= len(rows) - 1
 
 
+def test_joined_batches_are_shuffled_as_the_session_says(spark):
+    from marketlens.session import scratch_path
+    seen, partitions = [], spark.conf.get("spark.sql.shuffle.partitions")
+
+    def join(pay, views):
+        seen.append(pay.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        return windows.interval_join(pay, views)
+    pay = _payments_in_two_files(spark, [(1, 5, None)], [(2, 5, None)])
+    spark.conf.set("spark.sql.shuffle.partitions", "7")
+    try:
+        windows.joined_run(pay, pay.withColumnRenamed("pay_time", "view_time"), join, scratch_path(spark, "joined")).collect()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
+    assert len(seen) > 2 and set(seen) == {"7"}
+
+
 def test_hourly_counts_take_late_payments(spark, small, duck_small):
     from marketlens.streaming import runner
     stream = _with_late_slice(spark, small, "user_pay", "pay_time", 48)
